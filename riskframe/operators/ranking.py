@@ -6,7 +6,10 @@ holds a third of the data.  ``running_before`` gives the same result from
 range partitions instead:
 
 1. ``repartitionByRange`` on the full order splits hot groups and hot keys
-   across many partitions, each a contiguous slice of the order.
+   across many partitions, each a contiguous slice of the order.  The
+   slices are checkpointed to the shared checkpoint folder, so the per-row
+   and per-slice steps below read the same slice of every row (and a lost
+   executor recomputes from the checkpoint, not from the range sampling).
 2. A window per (range partition, group) gives the total of all earlier rows
    within the slice.
 3. Per-slice totals (one row per slice and group: a small table) give, by a
@@ -23,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.sources.storage import shared_root
+
 PART = "_range_part"
 
 
@@ -50,6 +55,8 @@ def running_before(
     keyed = df.withColumns(values)
     ranged = keyed.repartitionByRange(_parts(df, parts), *[F.col(b) for b in by], *order_cols)
     ranged = ranged.withColumn(PART, F.spark_partition_id())
+    shared_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     in_slice = Window.partitionBy(PART, *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({
         f"{name}_local": F.coalesce(F.sum(F.col(name)).over(in_slice), F.lit(0)) for name in values

@@ -163,3 +163,48 @@ def dataset_fingerprint(df: DataFrame) -> DataFrame:
     sums = digests.select(*[limb.alias(f"l{i}") for i, limb in enumerate(limbs)]).agg(
         F.count(F.lit(1)).alias("rows"), *[F.coalesce(F.sum(f"l{i}"), F.lit(0)).alias(f"s{i}") for i in range(8)])
     return sums.select("rows", hashing.fingerprint_text(F.col("rows"), *[F.col(f"s{i}") for i in range(8)]).alias("fingerprint"))
+
+
+def conform_incoming(incoming: DataFrame, *, secret: str) -> DataFrame:
+    """Valid decoded broker events in the stored schema, created_at = broker_time.
+
+    Keeps broker_time, partition and offset for ordering deliveries.
+    """
+    keys = hashing.hmac_key_frame(incoming.sparkSession, secret)
+    tokenized = hashing.with_tokens(incoming, keys, "customer_id", "customer_token")
+    return tokenized.select(
+        "transaction_id", "customer_token", "event_time",
+        F.round(F.col("amount"), 2).cast("decimal(18,2)").alias("amount"),
+        "currency", "merchant_category", "country", "device_trust_score", "account_age_days", "is_new_device",
+        "velocity_1h", "distance_km", "chargeback_history",
+        F.col("is_fraud").cast("smallint").alias("label"),
+        F.col("broker_time").alias("created_at"),
+        "broker_time", "partition", "offset",
+    )
+
+
+def merge_events(stored: DataFrame, incoming: DataFrame, *, secret: str) -> DataFrame:
+    """Upsert valid broker events into stored events, one row per transaction id.
+
+    A stored id keeps its stored row (the earliest created_at among copies),
+    except that a missing stored label takes the label of the latest incoming
+    delivery that has one.  An id only in the stream comes from its first
+    delivery (broker_time, partition, offset), with its label filled the same
+    way.  Both sides are reduced per id by ``min_by``/``max_by`` aggregates
+    before a single full outer join; replaying the same messages gives the
+    same result.
+    """
+    fields = [c for c in EVENT_COLUMNS if c != "transaction_id"]
+    stored_first = stored.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*fields), F.struct("created_at", *fields)).alias("_s"))
+    conformed = conform_incoming(incoming, secret=secret)
+    order = F.struct("broker_time", "partition", "offset")
+    incoming_first = conformed.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*fields), order).alias("_i"),
+        F.max_by(F.col("label"), F.when(F.col("label").isNotNull(), order)).alias("_late_label"),
+    )
+    joined = stored_first.join(incoming_first, "transaction_id", "full_outer")
+    row = F.coalesce(F.col("_s"), F.col("_i"))
+    return joined.select("transaction_id", *[
+        (F.coalesce(row["label"], F.col("_late_label")) if c == "label" else row[c]).alias(c) for c in fields
+    ])

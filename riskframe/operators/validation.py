@@ -32,7 +32,7 @@ def _stripped(name: str) -> str:
     return f"_text_{name}"
 
 
-def normalize(df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
+def normalize(df: DataFrame, *, keep_raw: bool = False, null_is_empty: bool = True) -> DataFrame:
     """Coerce the 14 text transaction fields to typed, normalized values.
 
     Null counts as empty text, surrounding Unicode white space is ignored,
@@ -47,8 +47,12 @@ def normalize(df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     """
     passthrough = [c for c in df.columns if c not in contract.TRANSACTION_FIELDS and c != RAW_STRUCT]
     raw = [F.struct(*[_text(df, n).alias(n) for n in contract.TRANSACTION_FIELDS]).alias(RAW_STRUCT)] if keep_raw else []
+    def stripped_text(n: str) -> Column:
+        text = _text(df, n)
+        return P.strip_text(text) if null_is_empty else F.when(text.isNotNull(), P.strip_text(text))
+
     stripped = df.select(
-        *[P.strip_text(_text(df, n)).alias(_stripped(n)) for n in contract.TRANSACTION_FIELDS],
+        *[stripped_text(n).alias(_stripped(n)) for n in contract.TRANSACTION_FIELDS],
         *passthrough, *raw,
     )
 
@@ -73,14 +77,16 @@ def normalize(df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
             typed[name] = P.parse_label(s)
     parsed = stripped.select(
         *[typed[n].alias(n) for n in contract.TRANSACTION_FIELDS],
-        F.col(_stripped(contract.LABEL_FIELD)).alias("_label_text"),
+        *[F.col(_stripped(n)) for n in contract.TRANSACTION_FIELDS],
         *passthrough, *[RAW_STRUCT] * bool(keep_raw),
     )
 
     def failed(name: str) -> Column:
+        text = F.col(_stripped(name))
+        bad = F.col(name).isNull() & text.isNotNull()
         if name == contract.LABEL_FIELD:
-            return F.col(name).isNull() & ~P.label_is_null(F.col("_label_text"))
-        return F.col(name).isNull()
+            return bad & ~P.label_is_null(text)
+        return bad
 
     parse_error = F.coalesce(*[F.when(failed(n), F.lit(n)) for n in contract.PARSE_ORDER])
     return parsed.select(
@@ -88,7 +94,7 @@ def normalize(df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     )
 
 
-def _rules() -> list[tuple[str, Column, Column]]:
+def rule_table() -> list[tuple[str, Column, Column]]:
     """(field, failed, message) for each contract rule, in reporting order.
 
     A rule that cannot be evaluated (null input) counts as failed, and a
@@ -155,7 +161,7 @@ def judge(df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     message joined by ``"; "``; null when valid) and ``valid``.
     """
     normalized = normalize(df, keep_raw=True)
-    rules = _rules()
+    rules = rule_table()
     messages = F.array_compact(F.array(*[F.when(bad, msg) for _, bad, msg in rules]))
     fields = F.array_compact(F.array(*[F.when(bad, F.lit(field)) for field, bad, _ in rules]))
     parse_failed = F.col("parse_error").isNotNull()

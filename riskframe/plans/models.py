@@ -15,7 +15,6 @@ from riskframe.operators import storage as ST
 from riskframe.operators.features import stored_features
 from riskframe.operators.labels import confusion
 from riskframe.operators.ranking import rank_auc
-from riskframe.plans.monitoring import data_clock
 from riskframe.sources import storage
 from riskframe.sources.tables import read_table, use_utc
 
@@ -100,8 +99,7 @@ def load_champion(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[
     return R.load_model(models, version, name), threshold
 
 
-def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
-                        run_id: str = "champion") -> DataFrame:
+def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime, run_id: str = "champion") -> DataFrame:
     """Score each distinct stored event that keeps the stored checks with the champion at ``as_of``.
 
     The decisions are appended to a decisions table in the run folder (the
@@ -109,7 +107,6 @@ def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime | No
     """
     use_utc(spark)
     events = read_table(spark, data_dir, "transaction_events")
-    as_of = as_of or data_clock(events)
     model, threshold = load_champion(spark, data_dir, as_of)
     rows = stored_features(ST.stored_events(events))
     decided = decide_rows(score_rows(rows, model), model, threshold, run_id).withColumn("threshold", F.lit(threshold))
