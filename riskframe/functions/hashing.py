@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from riskframe import contract
 
@@ -65,8 +66,7 @@ def with_tokens(df: DataFrame, keys: DataFrame, source: str, target: str, *, dro
     return out.drop(source) if drop_source and source != target else out
 
 
-@F.udf("string")
-def _fingerprint(rows: int, *limb_sums) -> str:
+def _fingerprint_value(rows, *limb_sums):
     total = 0
     for s in limb_sums:
         total = (total << 32) + int(s)
@@ -74,6 +74,9 @@ def _fingerprint(rows: int, *limb_sums) -> str:
     return hashlib.sha256(f"{rows}:{total}".encode("utf-8")).hexdigest()
 
 
+_fingerprint = F.udf(_fingerprint_value, StringType())
+
+
 def fingerprint_text(rows: Column, *limb_sums: Column) -> Column:
     """SHA-256 hex of 'ROWS:S' from the row count and eight 32-bit limb sums.
 
