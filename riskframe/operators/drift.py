@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from riskframe import contract
 from riskframe.operators.ranking import running_before
+from riskframe.sources.storage import shared_root
 
 FLOOR = 1e-6
 DECIMALS = 9
@@ -46,14 +47,26 @@ def long_values(df: DataFrame, *, keep: Sequence[str] = (), names: Sequence[str]
 
 
 def quantile_edges(reference: DataFrame, *, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
-    """Exact quantile bin edges per feature (and ``by`` group).
+    """Exact quantile bin edges per feature (and ``by`` group) from a long value table.
 
-    ``reference`` is a long value table.  Null values are ignored.  Returns
-    by..., feature, position, edge_index, edge.
+    Null values are ignored.  Returns by..., feature, position, edge_index, edge.
     """
     keys = [*by, "feature", "position"]
-    values = reference.filter(F.col("value").isNotNull())
-    counted = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counted = reference.filter(F.col("value").isNotNull()).groupBy(*keys, "value").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    return edges_from_counts(counted, by=by, bins=bins)
+
+
+def edges_from_counts(counted: DataFrame, *, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Exact quantile bin edges from distinct-value counts (by..., feature, position, value, cnt).
+
+    The quantile at p interpolates linearly between the order statistics at
+    positions floor((n - 1) p) and the next one.  Positions of distinct
+    values come from range-partitioned running totals, so no task holds a
+    whole feature; only the values at the 22 wanted positions are kept.
+    """
+    keys = [*by, "feature", "position"]
+    counted = counted.filter(F.col("value").isNotNull())
     totals = counted.groupBy(*keys).agg(F.sum("cnt").alias("n"))
     probs = [i / bins for i in range(bins + 1)]
     targets = totals.select(*keys, F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("q", "p"), "n")
@@ -66,7 +79,7 @@ def quantile_edges(reference: DataFrame, *, by: Sequence[str] = (), bins: int =
     wanted = targets.groupBy(*keys).agg(
         F.array_distinct(F.flatten(F.collect_list(F.array("lo", "hi")))).alias("ranks"))
     ranked = running_before(counted, by=keys, order=["value"], values={"_cnt": F.col("cnt")})
-    hits = ranked.join(wanted, keys, "inner").select(
+    hits = ranked.join(F.broadcast(wanted), keys, "inner").select(
         *keys, "value",
         F.explode(F.filter("ranks", lambda r: (r >= F.col("_cnt_before")) & (r < F.col("_cnt_before") + F.col("_cnt")))).alias("rank"),
     )
@@ -206,25 +219,123 @@ def window_rows(df: DataFrame, *, by: Sequence[str] = (), name: str = "window")
     return df.agg(F.when(n == 0, F.raise_error(F.lit(f"the {name} is empty"))).otherwise(n).alias("rows"))
 
 
-def feature_drift(
-    reference_rows_df: DataFrame, current_rows_df: DataFrame, *, by: Sequence[str] = (), bins: int = 10,
-    warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL, approximate: bool = False,
-) -> DataFrame:
-    """PSI and status per feature (and ``by`` group) between two windows of feature rows.
+REFERENCE = "reference"
+CURRENT = "current"
+
+
+def value_counts(rows: DataFrame, *, window: Column, by: Sequence[str] = (),
+                 names: Sequence[str] = contract.FEATURE_NAMES) -> DataFrame:
+    """Distinct-value counts of every feature per window and ``by`` group.
+
+    One pass over ``rows`` (which carry a ``features`` array): rows are
+    tagged with ``window`` (rows tagged null are left out), unpivoted to one
+    value per feature, rounded to 9 decimals and counted.  The counts are
+    partially aggregated before the shuffle, and their size is bounded by the
+    number of distinct values, not by the number of rows.  Null values are
+    counted too (they stay in the window totals).  Returns by..., window,
+    feature, position, value, cnt.
+    """
+    tagged = rows.select(*by, window.alias("window"), "features").filter(F.col("window").isNotNull())
+    long = long_values(tagged, keep=[*by, "window"], names=names)
+    return long.groupBy(*by, "window", "feature", "position", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def window_totals(counts: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per window and ``by`` group (every row holds one value of feature 1): by..., window, rows."""
+    return counts.filter(F.col("position") == 1).groupBy(*by, "window").agg(F.sum("cnt").alias("rows"))
+
+
+def binned_counts(counts: DataFrame, edges: DataFrame, *, by: Sequence[str] = (),
+                  edge_by: Sequence[str] | None = None) -> DataFrame:
+    """Counts per window, ``by`` group, feature and bin: each distinct value is binned once.
+
+    ``edge_by`` names the grouping of the edges (default ``by``); edges hold
+    at most bins + 1 rows per feature and group, so they are broadcast.
+    """
+    edge_by = list(by if edge_by is None else edge_by)
+    edge_keys = [*edge_by, "feature", "position"]
+    inner = bin_grid(edges, by=edge_by).select(*edge_keys, "inner").dropDuplicates(edge_keys)
+    joined = counts.filter(F.col("value").isNotNull()).join(F.broadcast(inner), edge_keys, "inner")
+    binned = joined.withColumn("bin", F.size(F.filter("inner", lambda e: e <= F.col("value"))))
+    return binned.groupBy(*by, "window", "feature", "position", "bin").agg(F.sum("cnt").alias("cnt"))
+
+
+def shares_from_counts(counts: DataFrame, edges: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+    """Every bin with both windows' counts and floored shares (see ``bin_shares``)."""
+    keys = [*by, "feature", "position"]
+    grid = bin_grid(edges, by=by).drop("inner")
+    binned = binned_counts(counts, edges, by=by)
+    pivoted = binned.groupBy(*keys, "bin").agg(
+        F.sum(F.when(F.col("window") == REFERENCE, F.col("cnt"))).alias("reference_count"),
+        F.sum(F.when(F.col("window") == CURRENT, F.col("cnt"))).alias("current_count"),
+    )
+    totals = window_totals(counts, by=by).groupBy(*by).agg(
+        F.sum(F.when(F.col("window") == REFERENCE, F.col("rows"))).alias("_ref_rows"),
+        F.sum(F.when(F.col("window") == CURRENT, F.col("rows"))).alias("_cur_rows"),
+    )
+    out = attach(grid.join(pivoted, [*keys, "bin"], "left"), totals, by).fillna(0, ["reference_count", "current_count"])
+    return out.select(
+        *keys, "bin", "lower", "upper",
+        F.col("reference_count").cast("long").alias("reference_count"),
+        F.col("current_count").cast("long").alias("current_count"),
+        share(F.col("reference_count"), F.col("_ref_rows")).alias("reference_share"),
+        share(F.col("current_count"), F.col("_cur_rows")).alias("current_share"),
+        F.col("_ref_rows").alias("reference_rows"), F.col("_cur_rows").alias("current_rows"),
+    )
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate table that several steps reuse."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    Inputs carry a ``features`` array plus the ``by`` columns.  Returns by...,
+
+def drift_between(rows: DataFrame, window: Column, *, by: Sequence[str] = (), bins: int = 10,
+                  warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL) -> DataFrame:
+    """PSI and status per feature (and ``by`` group) between the reference and current windows.
+
+    ``window`` tags each row 'reference', 'current' or null.  The rows are
+    scanned once into distinct-value counts; edges, bins and shares are then
+    computed from the counts.  Groups missing from either window give no
+    rows; an empty window (without ``by``) fails the job.  Returns by...,
     feature, position, psi (unrounded), status, reference_rows, current_rows.
-    Groups missing from either window give no rows.
     """
     check_thresholds(warn, critical)
-    ref_long = long_values(reference_rows_df, keep=by)
-    cur_long = long_values(current_rows_df, keep=by)
-    edges = (approx_quantile_edges if approximate else quantile_edges)(ref_long, by=by, bins=bins)
-    ref_n = window_rows(reference_rows_df, by=by, name="reference window")
-    cur_n = window_rows(current_rows_df, by=by, name="current window")
-    shares = bin_shares(ref_long, cur_long, edges, by=by, reference_rows=ref_n, current_rows=cur_n)
-    features = edges.select(*by, "feature", "position").dropDuplicates()
-    psi = psi_from_shares(shares, features, by=by)
-    joined = attach(psi, ref_n.withColumnRenamed("rows", "reference_rows"), by)
-    joined = attach(joined, cur_n.withColumnRenamed("rows", "current_rows"), by)
-    return joined.withColumn("status", status(F.col("psi"), warn, critical))
+    counts = checkpointed(value_counts(rows, window=window, by=by))
+    totals = window_totals(counts, by=by).groupBy(*by).agg(
+        F.sum(F.when(F.col("window") == REFERENCE, F.col("rows"))).alias("reference_rows"),
+        F.sum(F.when(F.col("window") == CURRENT, F.col("rows"))).alias("current_rows"),
+    )
+    if not by:
+        totals = _check_nonempty(totals)
+    else:
+        totals = totals.filter(F.col("reference_rows").isNotNull() & F.col("current_rows").isNotNull())
+    reference = counts.filter(F.col("window") == REFERENCE)
+    edges = checkpointed(edges_from_counts(reference, by=by, bins=bins))
+    shares = shares_from_counts(counts, edges, by=by)
+    keys = [*by, "feature", "position"]
+    sums = shares.groupBy(*keys).agg(F.sum(psi_term(F.col("current_share"), F.col("reference_share"))).alias("psi"))
+    features = edges.select(*keys).dropDuplicates()
+    psi = features.join(sums, keys, "left").fillna(0.0, ["psi"])
+    out = psi.join(totals, list(by), "inner") if by else attach(psi, totals)
+    return out.withColumn("status", status(F.col("psi"), warn, critical))
+
+
+def _check_nonempty(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        F.when(F.coalesce(F.col("reference_rows"), F.lit(0)) == 0, F.raise_error(F.lit("the reference window is empty")))
+        .otherwise(F.col("reference_rows")).alias("reference_rows"),
+        F.when(F.coalesce(F.col("current_rows"), F.lit(0)) == 0, F.raise_error(F.lit("the current window is empty")))
+        .otherwise(F.col("current_rows")).alias("current_rows"),
+    )
+
+
+def feature_drift(
+    reference_rows_df: DataFrame, current_rows_df: DataFrame, *, by: Sequence[str] = (), bins: int = 10,
+    warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL,
+) -> DataFrame:
+    """PSI and status between two DataFrames of feature rows (see ``drift_between``)."""
+    cols = [*by, "features"]
+    both = reference_rows_df.select(*cols, F.lit(REFERENCE).alias("_w")).unionByName(
+        current_rows_df.select(*cols, F.lit(CURRENT).alias("_w")))
+    return drift_between(both, F.col("_w"), by=by, bins=bins, warn=warn, critical=critical)

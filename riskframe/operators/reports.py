@@ -74,6 +74,37 @@ def rejection_reasons(judged: DataFrame) -> DataFrame:
     )
 
 
+def inspection_single_pass(judged: DataFrame, *, require_labels: bool = False, limit: int = 20) -> DataFrame:
+    """``inspection`` in one pass over the input.
+
+    The counts are gathered by an ``Observation`` on the same scan that picks
+    the first ``limit`` errors (a per-partition top-k), so the rows are parsed
+    once; the one-row report is then built from those few values.
+    """
+    from pyspark.sql import Observation
+
+    observed = Observation("inspection")
+    watched = judged.observe(
+        observed,
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("valid")).alias("valid_rows"),
+        F.count_if(F.col("valid") & F.col("is_fraud").isNull()).alias("unlabelled"),
+    )
+    sample = [r["message"] for r in error_sample(watched, limit=limit).collect()]
+    stats = observed.get
+    total, valid, unlabelled = stats["total_rows"], stats["valid_rows"], stats["unlabelled"]
+    if require_labels:
+        valid -= unlabelled
+        if unlabelled:
+            sample.append(f"{unlabelled} rows are missing is_fraud")
+    invalid = total - valid
+    spark = judged.sparkSession
+    return spark.createDataFrame(
+        [(total, valid, invalid, invalid == 0 and valid > 0, sample)],
+        "total_rows bigint, valid_rows bigint, invalid_rows bigint, healthy boolean, errors array<string>",
+    )
+
+
 def inspection(judged: DataFrame, *, require_labels: bool = False, limit: int = 20) -> DataFrame:
     """One row: total, valid and invalid counts, healthy, and the first row errors.
 

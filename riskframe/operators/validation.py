@@ -43,7 +43,8 @@ def normalize(df: DataFrame, *, keep_raw: bool = False, null_is_empty: bool = Tr
     in a ``raw`` struct.
 
     The work is split into three projections (strip, parse, verdict) so that
-    each field is stripped once and each pattern runs once per field and row.
+    each field is stripped once and each pattern runs once per field and row;
+    ``verdict_fence`` keeps later filters from being copied into them.
     """
     passthrough = [c for c in df.columns if c not in contract.TRANSACTION_FIELDS and c != RAW_STRUCT]
     raw = [F.struct(*[_text(df, n).alias(n) for n in contract.TRANSACTION_FIELDS]).alias(RAW_STRUCT)] if keep_raw else []
@@ -88,7 +89,7 @@ def normalize(df: DataFrame, *, keep_raw: bool = False, null_is_empty: bool = Tr
             return bad & ~P.label_is_null(text)
         return bad
 
-    parse_error = F.coalesce(*[F.when(failed(n), F.lit(n)) for n in contract.PARSE_ORDER])
+    parse_error = F.when(verdict_fence(), F.coalesce(*[F.when(failed(n), F.lit(n)) for n in contract.PARSE_ORDER]))
     return parsed.select(
         *contract.TRANSACTION_FIELDS, *passthrough, parse_error.alias("parse_error"), *[RAW_STRUCT] * bool(keep_raw),
     )

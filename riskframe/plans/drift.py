@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import contract
@@ -33,48 +33,50 @@ def _in(window: tuple[datetime, datetime], col: str = "event_time"):
     return (F.col(col) >= F.lit(window[0])) & (F.col(col) < F.lit(window[1]))
 
 
+def _tag(reference: tuple, current: tuple):
+    """'reference', 'current' or null for each row, by event_time."""
+    return F.when(_in(reference), F.lit(D.REFERENCE)).when(_in(current), F.lit(D.CURRENT))
+
+
 def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of stored events (distinct rows that keep the stored checks)."""
     use_utc(spark)
     return stored_features(ST.stored_events(read_table(spark, data_dir, "transaction_events")))
 
 
-def _windows(spark, data_dir, reference, current):
+def _reference_counts(spark, data_dir, reference):
     rows = stored_rows(spark, data_dir)
-    return rows.filter(_in(reference)), rows.filter(_in(current))
+    counts = D.checkpointed(D.value_counts(rows, window=F.when(_in(reference), F.lit(D.REFERENCE))))
+    if counts.filter(F.col("position") == 1).limit(1).count() == 0:
+        raise ValueError("the reference window is empty")
+    return counts
 
 
 def quantile_bins(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_WINDOW, bins: int = 10) -> DataFrame:
     """Exact quantile edges of each feature over the reference window."""
-    ref = stored_rows(spark, data_dir).filter(_in(reference))
-    D.window_rows(ref, name="reference window").first()
-    edges = D.quantile_edges(D.long_values(ref), bins=bins)
+    edges = D.edges_from_counts(_reference_counts(spark, data_dir, reference), bins=bins)
     return edges.select("feature", F.col("edge_index").cast("int"), "edge")
 
 
 def approx_quantile_bins(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_WINDOW, bins: int = 10,
                          accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantile edges (rank error about n / accuracy) over the reference window."""
+    """Approximate quantile edges (rank error about n / accuracy) over the reference window.
+
+    Memory per feature is bounded by ``accuracy`` however large the window.
+    """
     ref = stored_rows(spark, data_dir).filter(_in(reference))
     D.window_rows(ref, name="reference window").first()
     edges = D.approx_quantile_edges(D.long_values(ref), bins=bins, accuracy=accuracy)
     return edges.select("feature", F.col("edge_index").cast("int"), "edge")
 
 
-def _shares(spark, data_dir, reference, current, bins):
-    ref, cur = _windows(spark, data_dir, reference, current)
-    ref_long, cur_long = D.long_values(ref), D.long_values(cur)
-    edges = D.quantile_edges(ref_long, bins=bins)
-    shares = D.bin_shares(ref_long, cur_long, edges,
-                          reference_rows=D.window_rows(ref, name="reference window"),
-                          current_rows=D.window_rows(cur, name="current window"))
-    return shares, edges
-
-
 def bin_shares(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_WINDOW,
                current: tuple = CURRENT_WINDOW, bins: int = 10) -> DataFrame:
     """Counts and floored shares of both windows in each feature's bins."""
-    shares, _ = _shares(spark, data_dir, reference, current, bins)
+    rows = stored_rows(spark, data_dir)
+    counts = D.checkpointed(D.value_counts(rows, window=_tag(reference, current)))
+    edges = D.edges_from_counts(counts.filter(F.col("window") == D.REFERENCE), bins=bins)
+    shares = D.shares_from_counts(counts, edges)
     return shares.select("feature", F.col("bin").cast("int"), "lower", "upper", "reference_count", "current_count",
                          "reference_share", "current_share")
 
@@ -82,8 +84,7 @@ def bin_shares(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_
 def psi(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_WINDOW,
         current: tuple = CURRENT_WINDOW, bins: int = 10) -> DataFrame:
     """PSI of each feature between the two windows."""
-    ref, cur = _windows(spark, data_dir, reference, current)
-    out = D.feature_drift(ref, cur, bins=bins)
+    out = D.drift_between(stored_rows(spark, data_dir), _tag(reference, current), bins=bins)
     return out.select("feature", "psi")
 
 
@@ -91,9 +92,8 @@ def drift_status(spark: SparkSession, data_dir: str, warn: float = contract.PSI_
                  critical: float = contract.PSI_CRITICAL, reference: tuple = REFERENCE_WINDOW,
                  current: tuple = CURRENT_WINDOW) -> DataFrame:
     """PSI and status of each feature."""
-    D.check_thresholds(warn, critical)
-    ref, cur = _windows(spark, data_dir, reference, current)
-    return D.feature_drift(ref, cur, warn=warn, critical=critical).select("feature", "psi", "status")
+    out = D.drift_between(stored_rows(spark, data_dir), _tag(reference, current), warn=warn, critical=critical)
+    return out.select("feature", "psi", "status")
 
 
 def report_rows(drift: DataFrame, *, by: tuple[str, ...] = ()) -> DataFrame:
@@ -108,14 +108,15 @@ def drift_report(spark: SparkSession, data_dir: str, warn: float = contract.PSI_
                  critical: float = contract.PSI_CRITICAL, reference: tuple = REFERENCE_WINDOW,
                  current: tuple = CURRENT_WINDOW) -> DataFrame:
     """Drift report of stored events; also written as one nested JSON document."""
-    ref, cur = _windows(spark, data_dir, reference, current)
-    rows = report_rows(D.feature_drift(ref, cur, warn=warn, critical=critical)).select(
+    drift = D.drift_between(stored_rows(spark, data_dir), _tag(reference, current), warn=warn, critical=critical)
+    rows = report_rows(drift).select(
         "feature", F.col("position").cast("int"), "psi", "status", "reference_rows", "current_rows", "overall_status",
     ).orderBy("position")
     folder = storage.run_folder(spark, "drift_report")
-    rows.persist()
-    write_report(rows, f"{folder}/report")
-    return rows
+    rows.write.parquet(f"{folder}/rows")
+    written = spark.read.parquet(f"{folder}/rows").orderBy("position")
+    write_report(written, f"{folder}/report")
+    return written
 
 
 def write_report(rows: DataFrame, path: str) -> None:
@@ -135,8 +136,7 @@ def segment_drift(spark: SparkSession, data_dir: str, segment_by: str = "merchan
     events = ST.stored_events(read_table(spark, data_dir, "transaction_events"))
     rows = with_features(events.withColumn("amount", F.col("amount").cast("double"))).withColumn(
         "segment", F.col(segment_by))
-    ref, cur = rows.filter(_in(reference)), rows.filter(_in(current))
-    out = D.feature_drift(ref, cur, by=("segment",), warn=warn, critical=critical)
+    out = D.drift_between(rows, _tag(reference, current), by=("segment",), warn=warn, critical=critical)
     return out.select("segment", "feature", F.round("psi", 6).alias("psi"), "status", "reference_rows", "current_rows")
 
 
@@ -145,31 +145,34 @@ def hourly_drift(spark: SparkSession, data_dir: str, warn: float = contract.PSI_
                  bins: int = 10) -> DataFrame:
     """Each UTC hour from the end of the reference window on, against the reference window.
 
-    PSI over empty current bins is the same for every hour, so it is computed
-    once per feature from the reference shares (``z``); each hour then adds
-    the correction of its non-empty bins.  No hour x bin grid is built.
+    One pass counts distinct values per hour and feature.  PSI over empty
+    current bins is the same for every hour, so it is computed once per
+    feature from the reference shares (``z``); each hour adds the correction
+    of its non-empty bins.  No hour x bin grid is built.
     """
     D.check_thresholds(warn, critical)
-    rows = stored_rows(spark, data_dir)
-    ref = rows.filter(_in(reference))
-    cur = rows.filter(F.col("event_time") >= F.lit(reference[1])).withColumn("hour_start", utc_hour_start(F.col("event_time")))
-    ref_long = D.long_values(ref)
-    edges = D.quantile_edges(ref_long, bins=bins)
-    ref_n = D.window_rows(ref, name="reference window")
+    rows = stored_rows(spark, data_dir).withColumn(
+        "hour_start", F.when(F.col("event_time") >= F.lit(reference[1]), utc_hour_start(F.col("event_time"))))
+    window = F.when(_in(reference), F.lit(D.REFERENCE)).when(F.col("hour_start").isNotNull(), F.lit(D.CURRENT))
+    counts = D.checkpointed(D.value_counts(rows, window=window, by=("hour_start",)))
+    ref_counts = counts.filter(F.col("window") == D.REFERENCE).drop("hour_start")
+    cur_counts = counts.filter(F.col("window") == D.CURRENT)
+    edges = D.edges_from_counts(ref_counts, bins=bins)
+    ref_n = ref_counts.filter(F.col("position") == 1).agg(F.sum("cnt").alias("rows"))
+    if ref_n.first()["rows"] is None:
+        raise ValueError("the reference window is empty")
     grid = D.bin_grid(edges).drop("inner")
-    ref_counts = D.assign_bins(ref_long, edges).groupBy("feature", "position", "bin").agg(F.count(F.lit(1)).alias("rc"))
-    ref_shares = D.attach(grid.join(ref_counts, ["feature", "position", "bin"], "left").fillna(0, ["rc"]),
+    ref_binned = D.binned_counts(ref_counts, edges).select("feature", "position", "bin", F.col("cnt").alias("rc"))
+    ref_shares = D.attach(grid.join(ref_binned, ["feature", "position", "bin"], "left").fillna(0, ["rc"]),
                           ref_n.withColumnRenamed("rows", "_n"))
     ref_shares = ref_shares.select("feature", "position", "bin", D.share(F.col("rc"), F.col("_n")).alias("r"))
-    empty_term = D.psi_term(F.lit(D.FLOOR), F.col("r"))
-    z = ref_shares.groupBy("feature", "position").agg(F.sum(empty_term).alias("z"))
+    z = ref_shares.groupBy("feature", "position").agg(F.sum(D.psi_term(F.lit(D.FLOOR), F.col("r"))).alias("z"))
     features = edges.select("feature", "position").dropDuplicates()
-    hours = cur.groupBy("hour_start").agg(F.count(F.lit(1)).alias("current_rows"))
-    cur_counts = D.assign_bins(D.long_values(cur, keep=("hour_start",)), edges).groupBy(
-        "hour_start", "feature", "position", "bin").agg(F.count(F.lit(1)).alias("cc"))
+    hours = D.window_totals(cur_counts, by=("hour_start",)).select("hour_start", F.col("rows").alias("current_rows"))
+    cur_binned = D.binned_counts(cur_counts, edges, by=("hour_start",), edge_by=())
     corrections = (
-        cur_counts.join(hours, "hour_start").join(F.broadcast(ref_shares), ["feature", "position", "bin"])
-        .withColumn("c", D.share(F.col("cc"), F.col("current_rows")))
+        cur_binned.join(hours, "hour_start").join(F.broadcast(ref_shares), ["feature", "position", "bin"])
+        .withColumn("c", D.share(F.col("cnt"), F.col("current_rows")))
         .groupBy("hour_start", "feature", "position")
         .agg(F.sum(D.psi_term(F.col("c"), F.col("r")) - D.psi_term(F.lit(D.FLOOR), F.col("r"))).alias("delta"))
     )
@@ -236,17 +239,22 @@ def drift_monitor(spark: SparkSession, data_dir: str, warn: float = contract.PSI
     """
     D.check_thresholds(warn, critical)
     rows = judged(spark, data_dir)
-    invalid = rows.agg(F.count_if(~F.col("valid")).alias("n")).first()["n"]
-    if strict and invalid:
-        raise ValueError(f"{invalid} landed rows are invalid")
+    if strict:
+        invalid = rows.agg(F.count_if(~F.col("valid")).alias("n")).first()["n"]
+        if invalid:
+            raise ValueError(f"{invalid} landed rows are invalid")
+    observed = Observation("drift_monitor")
+    rows = rows.observe(observed, F.count_if(~F.col("valid")).alias("invalid"))
     valid = with_features(validation.valid_rows(rows))
-    ref, cur = valid.filter(_in(reference)), valid.filter(_in(current))
-    out = report_rows(D.feature_drift(ref, cur, warn=warn, critical=critical)).select(
+    drift = D.drift_between(valid, _tag(reference, current), warn=warn, critical=critical)
+    out = report_rows(drift).select(
         "feature", "psi", "status", "reference_rows", "current_rows", "overall_status", "position",
     ).orderBy("position").drop("position")
-    out.persist()
     folder = storage.run_folder(spark, "drift_monitor")
+    out.write.parquet(f"{folder}/rows")
+    out = spark.read.parquet(f"{folder}/rows")
     write_report(out, f"{folder}/report")
+    invalid = observed.get["invalid"]
     overall = out.select("overall_status").first()
     failed = overall is not None and overall["overall_status"] == "critical"
     spark.createDataFrame([(json.dumps({"invalid_rows": invalid, "failed": failed}),)], "summary string") \

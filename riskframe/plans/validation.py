@@ -111,4 +111,4 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_transactions(spark: SparkSession, data_dir: str, require_labels: bool = False) -> DataFrame:
     """One-row validation report with the first twenty row errors."""
-    return reports.inspection(judged(spark, data_dir), require_labels=require_labels)
+    return reports.inspection_single_pass(judged(spark, data_dir), require_labels=require_labels)

@@ -16,15 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Session settings the jobs rely on.
-
-    * UTC session time zone, so formatted times and dates are UTC.
-    * ``hugeMethodLimit`` at the JVM's JIT limit (8000 bytes): wide validation
-      projections then fall back to split, JIT-compiled expression code instead
-      of one fused method the JVM would only interpret.
-    """
+    """Pin the session time zone to UTC, so formatted times and dates are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def spread(df: DataFrame) -> DataFrame:
