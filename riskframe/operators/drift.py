@@ -291,7 +291,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def drift_between(rows: DataFrame, window: Column, *, by: Sequence[str] = (), bins: int = 10,
-                  warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL) -> DataFrame:
+                  warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL,
+                  names: Sequence[str] = contract.FEATURE_NAMES) -> DataFrame:
     """PSI and status per feature (and ``by`` group) between the reference and current windows.
 
     ``window`` tags each row 'reference', 'current' or null.  The rows are
@@ -301,7 +302,7 @@ def drift_between(rows: DataFrame, window: Column, *, by: Sequence[str] = (), bi
     feature, position, psi (unrounded), status, reference_rows, current_rows.
     """
     check_thresholds(warn, critical)
-    counts = checkpointed(value_counts(rows, window=window, by=by))
+    counts = checkpointed(value_counts(rows, window=window, by=by, names=names))
     totals = window_totals(counts, by=by).groupBy(*by).agg(
         F.sum(F.when(F.col("window") == REFERENCE, F.col("rows"))).alias("reference_rows"),
         F.sum(F.when(F.col("window") == CURRENT, F.col("rows"))).alias("current_rows"),

@@ -80,3 +80,33 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled share of stored events and of decisions per event date."""
     decisions, events = _tables(spark, data_dir)
     return L.label_coverage(events, decisions)
+
+
+SWEEP_THRESHOLDS = tuple(round(0.05 * i, 2) for i in range(1, 20))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Live precision, recall and F1 of each version at thresholds 0.05 to 0.95, to choose a promotion threshold."""
+    return L.threshold_sweep(pairs(spark, data_dir, as_of), SWEEP_THRESHOLDS).orderBy("model_version", "threshold")
+
+
+def score_drift(spark: SparkSession, data_dir: str, reference: tuple | None = None, current: tuple | None = None,
+                warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL) -> DataFrame:
+    """PSI of each model version's risk-score distribution between two windows of decision time.
+
+    Windows default to those of the drift monitor.  A version without
+    decisions in either window gives no row.
+    """
+    from riskframe.operators import drift as D
+    from riskframe.plans.drift import CURRENT_WINDOW, REFERENCE_WINDOW
+
+    reference = reference or REFERENCE_WINDOW
+    current = current or CURRENT_WINDOW
+    use_utc(spark)
+    decisions = read_table(spark, data_dir, "model_decisions")
+    t = F.col("decided_at")
+    window = (F.when((t >= F.lit(reference[0])) & (t < F.lit(reference[1])), F.lit(D.REFERENCE))
+              .when((t >= F.lit(current[0])) & (t < F.lit(current[1])), F.lit(D.CURRENT)))
+    rows = decisions.select("model_version", "decided_at", F.array(F.col("risk_score")).alias("features"))
+    out = D.drift_between(rows, window, by=("model_version",), names=("risk_score",), warn=warn, critical=critical)
+    return out.select("model_version", "psi", "status", "reference_rows", "current_rows")

@@ -108,3 +108,20 @@ def test_status_thresholds_are_inclusive(spark):
     assert got == ["warning", "critical", "stable"]
     with pytest.raises(ValueError):
         drift.check_thresholds(0.4, 0.2)
+
+
+def test_score_drift_matches_numpy(spark):
+    from riskframe.operators import drift as D
+    rnd = np.random.default_rng(4)
+    ref = rnd.beta(2, 5, 300)
+    cur = rnd.beta(5, 2, 200)
+    rows = [("v1", "reference", [float(x)]) for x in ref] + [("v1", "current", [float(x)]) for x in cur]
+    df = spark.createDataFrame(rows, "model_version string, w string, features array<double>")
+    got = D.drift_between(df, F.col("w"), by=("model_version",), names=("risk_score",)).first()
+    clean = np.round(ref, 9)
+    edges = np.unique(np.round(np.quantile(clean, np.linspace(0, 1, 11)), 9))
+    edges[0], edges[-1] = -np.inf, np.inf
+    r = np.clip(np.histogram(clean, edges)[0] / len(ref), 1e-6, None)
+    c = np.clip(np.histogram(np.round(cur, 9), edges)[0] / len(cur), 1e-6, None)
+    assert got["psi"] == pytest.approx(float(np.sum((c - r) * np.log(c / r))), rel=1e-9)
+    assert (got["reference_rows"], got["current_rows"]) == (300, 200)
