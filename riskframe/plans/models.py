@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import contract
@@ -37,12 +37,12 @@ def score_rows(rows: DataFrame, model: R.Model) -> DataFrame:
 
 
 def score_transactions(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
-    """Score every stored event row (repeats included) with one registered version."""
+    """Score the feature rows of stored events (distinct rows that keep the stored checks) with one version."""
     use_utc(spark)
     models = _models(spark, data_dir)
     model = R.load_model(models, model_version or default_version(models))
     events = read_table(spark, data_dir, "transaction_events")
-    rows = stored_features(events)
+    rows = stored_features(ST.stored_events(events))
     return score_rows(rows, model).select("transaction_id", F.lit(model.model_version).alias("model_version"), "score")
 
 
@@ -103,15 +103,20 @@ def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime, run
     """Score each distinct stored event that keeps the stored checks with the champion at ``as_of``.
 
     The decisions are appended to a decisions table in the run folder (the
-    stored decision schema, decided_at = as_of) and read back.
+    stored decision schema, decided_at = as_of) and read back; the number of
+    rows skipped for breaking a stored check is written next to them.
     """
     use_utc(spark)
     events = read_table(spark, data_dir, "transaction_events")
     model, threshold = load_champion(spark, data_dir, as_of)
-    rows = stored_features(ST.stored_events(events))
+    observed = Observation("score_with_champion")
+    watched = events.observe(observed, F.count_if(~ST.keeps_event_checks()).alias("skipped_rows"))
+    rows = stored_features(ST.stored_events(watched))
     decided = decide_rows(score_rows(rows, model), model, threshold, run_id).withColumn("threshold", F.lit(threshold))
     folder = storage.run_folder(spark, "score_with_champion")
     decided.withColumn("decided_at", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(f"{folder}/decisions")
+    spark.createDataFrame([(model.model_version, threshold, observed.get["skipped_rows"])],
+                          "model_version string, threshold double, skipped_rows bigint").write.json(f"{folder}/summary")
     written = spark.read.parquet(f"{folder}/decisions")
     return written.select("transaction_id", "model_name", "model_version", "risk_score", "decision", "threshold",
                           "request_id")
