@@ -3,7 +3,7 @@
 ``transaction_events`` holds tokenized events with late labels;
 ``model_decisions`` holds one row per scoring request.  Plain Parquet
 enforces no keys or checks, so ``constraint_audit`` counts the violations
-and ``stored_checks`` filters rows that keep the row-level checks.
+and ``stored_events`` keeps the distinct rows that pass the row-level checks.
 """
 
 from __future__ import annotations

@@ -41,3 +41,18 @@ def test_csv_scan_returns_text_as_stored(spark, odd):
     scanned = validation.csv_scan(spark, odd)
     assert scanned.count() == spark.read.parquet(f"{odd}/raw_transactions.parquet").count()
     assert scanned.filter(F.col("amount").isNull()).count() == 0
+
+
+def test_csv_round_trip(spark, small, tmp_path):
+    from riskframe import contract
+    from riskframe.operators import features as FO
+    from riskframe.operators import validation as VO
+    from riskframe.sources.csv import read_transaction_csv, write_transaction_csv
+
+    valid = VO.valid_rows(validation.judged(spark, small))
+    write_transaction_csv(FO.csv_columns(valid), str(tmp_path / "csv"))
+    back = VO.valid_rows(VO.judge(read_transaction_csv(spark, str(tmp_path / "csv"))), extra=())
+    cols = list(contract.TRANSACTION_FIELDS)
+    assert back.count() == valid.count()
+    assert back.select(*cols).exceptAll(valid.select(*cols)).count() == 0
+    assert valid.select(*cols).exceptAll(back.select(*cols)).count() == 0
