@@ -28,7 +28,6 @@ from riskframe.sources.storage import shared_root
 
 FLOOR = 1e-6
 DECIMALS = 9
-STATUS_RANK = {"stable": 0, "warning": 1, "critical": 2}
 
 
 def check_thresholds(warn: float, critical: float) -> None:
@@ -133,18 +132,6 @@ def bin_grid(edges: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def assign_bins(values: DataFrame, edges: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
-    """Attach the bin of each non-null value: the number of inner edges <= value.
-
-    The edges table has at most ``bins + 1`` rows per feature and group, so it
-    is broadcast to the value rows.
-    """
-    keys = [*by, "feature", "position"]
-    inner = bin_grid(edges, by=by).select(*keys, "inner").dropDuplicates(keys)
-    joined = values.filter(F.col("value").isNotNull()).join(F.broadcast(inner), keys, "inner")
-    return joined.withColumn("bin", F.size(F.filter("inner", lambda e: e <= F.col("value")))).drop("inner")
-
-
 def share(count: Column, rows: Column) -> Column:
     """count / rows floored at 1e-6."""
     return F.greatest(count.cast("double") / rows.cast("double"), F.lit(FLOOR))
@@ -162,39 +149,6 @@ def attach(df: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFram
     return df.withColumn(key, F.lit(1)).join(F.broadcast(totals.withColumn(key, F.lit(1))), key, "inner").drop(key)
 
 
-def bin_shares(
-    reference: DataFrame, current: DataFrame, edges: DataFrame, *, by: Sequence[str] = (),
-    reference_rows: DataFrame, current_rows: DataFrame,
-) -> DataFrame:
-    """Counts and floored shares of both windows in every bin.
-
-    ``reference_rows``/``current_rows`` hold the window row counts per ``by``
-    group (column ``rows``), so null values stay in the totals.
-    """
-    keys = [*by, "feature", "position"]
-    grid = bin_grid(edges, by=by).drop("inner")
-    ref_counts = assign_bins(reference, edges, by=by).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("reference_count"))
-    cur_counts = assign_bins(current, edges, by=by).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("current_count"))
-    out = grid.join(ref_counts, [*keys, "bin"], "left").join(cur_counts, [*keys, "bin"], "left")
-    out = attach(out, reference_rows.withColumnRenamed("rows", "_ref_rows"), by)
-    out = attach(out, current_rows.withColumnRenamed("rows", "_cur_rows"), by)
-    out = out.fillna(0, ["reference_count", "current_count"])
-    return out.select(
-        *keys, "bin", "lower", "upper",
-        F.col("reference_count").cast("long").alias("reference_count"),
-        F.col("current_count").cast("long").alias("current_count"),
-        share(F.col("reference_count"), F.col("_ref_rows")).alias("reference_share"),
-        share(F.col("current_count"), F.col("_cur_rows")).alias("current_share"),
-    )
-
-
-def psi_from_shares(shares: DataFrame, features: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
-    """PSI per feature from bin shares; features without bins (listed in ``features``) get 0."""
-    keys = [*by, "feature", "position"]
-    sums = shares.groupBy(*keys).agg(F.sum(psi_term(F.col("current_share"), F.col("reference_share"))).alias("psi"))
-    return features.select(*keys).join(sums, keys, "left").fillna(0.0, ["psi"])
-
-
 def status(psi: Column, warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL) -> Column:
     """'critical' when psi >= critical, else 'warning' when psi >= warn, else 'stable'."""
     return (F.when(psi >= critical, F.lit("critical")).when(psi >= warn, F.lit("warning")).otherwise(F.lit("stable")))

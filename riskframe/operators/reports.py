@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.validation import unlabelled_message
-
 INPUT_ORDER = ("source_file", "line_no")
 
 
@@ -74,10 +72,12 @@ def rejection_reasons(judged: DataFrame) -> DataFrame:
     )
 
 
-def inspection_single_pass(judged: DataFrame, *, require_labels: bool = False, limit: int = 20) -> DataFrame:
-    """``inspection`` in one pass over the input.
+def inspection(judged: DataFrame, *, require_labels: bool = False, limit: int = 20) -> DataFrame:
+    """One row: total, valid and invalid counts, healthy, and the first row errors.
 
-    The counts are gathered by an ``Observation`` on the same scan that picks
+    With ``require_labels`` valid rows without a label count as invalid and a
+    summary entry 'N rows are missing is_fraud' follows the sampled errors.
+    The work is one pass over the input: the counts are gathered by an ``Observation`` on the same scan that picks
     the first ``limit`` errors (a per-partition top-k), so the rows are parsed
     once; the one-row report is then built from those few values.
     """
@@ -103,37 +103,3 @@ def inspection_single_pass(judged: DataFrame, *, require_labels: bool = False, l
         [(total, valid, invalid, invalid == 0 and valid > 0, sample)],
         "total_rows bigint, valid_rows bigint, invalid_rows bigint, healthy boolean, errors array<string>",
     )
-
-
-def inspection(judged: DataFrame, *, require_labels: bool = False, limit: int = 20) -> DataFrame:
-    """One row: total, valid and invalid counts, healthy, and the first row errors.
-
-    With ``require_labels`` valid rows without a label count as invalid and a
-    summary entry 'N rows are missing is_fraud' follows the sampled errors.
-    """
-    unlabelled = F.col("valid") & F.col("is_fraud").isNull()
-    counts = judged.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("valid")).alias("valid_rows"),
-        F.count_if(unlabelled).alias("unlabelled"),
-    ).withColumn("key", F.lit(1))
-    sample = (
-        error_sample(judged, limit=limit)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "message"))).alias("sample"))
-        .withColumn("key", F.lit(1))
-    )
-    joined = counts.join(sample, "key", "left")
-    errors = F.transform(F.coalesce(F.col("sample"), F.array()), lambda s: s["message"])
-    moved = F.col("unlabelled") if require_labels else F.lit(0)
-    if require_labels:
-        summary = unlabelled_message(F.col("unlabelled"))
-        errors = F.when(summary.isNotNull(), F.concat(errors, F.array(summary))).otherwise(errors)
-    valid_rows = F.col("valid_rows") - moved
-    invalid_rows = F.col("total_rows") - valid_rows
-    return joined.select(
-        "total_rows",
-        valid_rows.alias("valid_rows"),
-        invalid_rows.alias("invalid_rows"),
-        ((invalid_rows == 0) & (valid_rows > 0)).alias("healthy"),
-        errors.alias("errors"),
-    )

@@ -181,18 +181,3 @@ def valid_rows(judged: DataFrame, *, extra: tuple[str, ...] = ("source_file", "l
     """The valid rows of a judged table, as typed transactions plus ``extra``."""
     keep = [c for c in extra if c in judged.columns]
     return judged.filter(F.col("valid")).select(*TYPED_COLUMNS, *keep)
-
-
-def rejected_rows(judged: DataFrame, *, extra: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
-    """The rejected rows of a judged table with their original text and error.
-
-    ``judged`` must come from ``judge(..., keep_raw=True)``.
-    """
-    keep = [c for c in extra if c in judged.columns]
-    return judged.filter(~F.col("valid")).select(
-        *[F.col(f"{RAW_STRUCT}.{n}").alias(n) for n in contract.TRANSACTION_FIELDS], *keep, "error")
-
-
-def unlabelled_message(count: Column) -> Column:
-    """Summary line for valid rows that lack a label, or null when there are none."""
-    return F.when(count > 0, F.format_string("%d rows are missing is_fraud", count))
