@@ -27,7 +27,7 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, np.generic):
         v = v.item()
