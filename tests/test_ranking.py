@@ -125,3 +125,22 @@ def test_score_drift_matches_numpy(spark):
     c = np.clip(np.histogram(np.round(cur, 9), edges)[0] / len(cur), 1e-6, None)
     assert got["psi"] == pytest.approx(float(np.sum((c - r) * np.log(c / r))), rel=1e-9)
     assert (got["reference_rows"], got["current_rows"]) == (300, 200)
+
+
+def test_approximate_edges_keep_the_stated_rank_error(spark):
+    rnd = np.random.default_rng(9)
+    values = np.round(np.concatenate([rnd.exponential(3.0, 800), np.full(150, 2.0)]), 9)
+    rows = [("f", 1, float(v)) for v in values]
+    df = spark.createDataFrame(rows, "feature string, position int, value double").repartition(4)
+    qs = spark.createDataFrame(rows, "feature string, position int, value double").groupBy("feature").agg(
+        F.percentile_approx("value", [i / 10 for i in range(11)], 10_000).alias("qs")).first()["qs"]
+    ordered = np.sort(values)
+    n = len(values)
+    for i, q in enumerate(qs):
+        p = i / 10
+        ranks = np.nonzero(ordered == q)[0]
+        assert len(ranks) > 0
+        assert min(abs(r - p * n) for r in ranks) <= 0.001 * n + 1
+    edges = sorted(r["edge"] for r in drift.approx_quantile_edges(df).collect())
+    exact = sorted(r["edge"] for r in drift.quantile_edges(df).collect())
+    assert edges[0] == exact[0] == float("-inf") and edges[-1] == exact[-1] == float("inf")
