@@ -78,7 +78,7 @@ def edges_from_counts(counted: DataFrame, *, by: Sequence[str] = (), bins: int =
     wanted = targets.groupBy(*keys).agg(
         F.array_distinct(F.flatten(F.collect_list(F.array("lo", "hi")))).alias("ranks"))
     ranked = running_before(counted, by=keys, order=["value"], values={"_cnt": F.col("cnt")})
-    hits = ranked.join(F.broadcast(wanted), keys, "inner").select(
+    hits = ranked.join(wanted, keys, "inner").select(
         *keys, "value",
         F.explode(F.filter("ranks", lambda r: (r >= F.col("_cnt_before")) & (r < F.col("_cnt_before") + F.col("_cnt")))).alias("rank"),
     )
@@ -203,13 +203,15 @@ def binned_counts(counts: DataFrame, edges: DataFrame, *, by: Sequence[str] = ()
                   edge_by: Sequence[str] | None = None) -> DataFrame:
     """Counts per window, ``by`` group, feature and bin: each distinct value is binned once.
 
-    ``edge_by`` names the grouping of the edges (default ``by``); edges hold
-    at most bins + 1 rows per feature and group, so they are broadcast.
+    ``edge_by`` names the grouping of the edges (default ``by``).  Edges hold
+    at most bins + 1 values per feature and group; the join strategy is left
+    to adaptive execution, which broadcasts them when their measured size is
+    small (the number of groups comes from the data).
     """
     edge_by = list(by if edge_by is None else edge_by)
     edge_keys = [*edge_by, "feature", "position"]
     inner = bin_grid(edges, by=edge_by).select(*edge_keys, "inner").dropDuplicates(edge_keys)
-    joined = counts.filter(F.col("value").isNotNull()).join(F.broadcast(inner), edge_keys, "inner")
+    joined = counts.filter(F.col("value").isNotNull()).join(inner, edge_keys, "inner")
     binned = joined.withColumn("bin", F.size(F.filter("inner", lambda e: e <= F.col("value"))))
     return binned.groupBy(*by, "window", "feature", "position", "bin").agg(F.sum("cnt").alias("cnt"))
 

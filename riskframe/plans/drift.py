@@ -170,6 +170,7 @@ def hourly_drift(spark: SparkSession, data_dir: str, warn: float = contract.PSI_
     features = edges.select("feature", "position").dropDuplicates()
     hours = D.window_totals(cur_counts, by=("hour_start",)).select("hour_start", F.col("rows").alias("current_rows"))
     cur_binned = D.binned_counts(cur_counts, edges, by=("hour_start",), edge_by=())
+    # ref_shares has at most 26 features x bins rows whatever the data size, so it is broadcast.
     corrections = (
         cur_binned.join(hours, "hour_start").join(F.broadcast(ref_shares), ["feature", "position", "bin"])
         .withColumn("c", D.share(F.col("cnt"), F.col("current_rows")))
