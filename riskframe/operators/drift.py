@@ -257,8 +257,15 @@ def drift_between(rows: DataFrame, window: Column, *, by: Sequence[str] = (), bi
     rows; an empty window (without ``by``) fails the job.  Returns by...,
     feature, position, psi (unrounded), status, reference_rows, current_rows.
     """
-    check_thresholds(warn, critical)
     counts = checkpointed(value_counts(rows, window=window, by=by, names=names))
+    return drift_from_counts(counts, by=by, bins=bins, warn=warn, critical=critical)
+
+
+def drift_from_counts(counts: DataFrame, *, by: Sequence[str] = (), bins: int = 10,
+                      warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL) -> DataFrame:
+    """``drift_between`` on a table of ``value_counts`` (rows of other windows are ignored)."""
+    check_thresholds(warn, critical)
+    counts = counts.filter(F.col("window").isin(REFERENCE, CURRENT))
     totals = window_totals(counts, by=by).groupBy(*by).agg(
         F.sum(F.when(F.col("window") == REFERENCE, F.col("rows"))).alias("reference_rows"),
         F.sum(F.when(F.col("window") == CURRENT, F.col("rows"))).alias("current_rows"),

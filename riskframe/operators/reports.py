@@ -77,21 +77,25 @@ def inspection(judged: DataFrame, *, require_labels: bool = False, limit: int =
 
     With ``require_labels`` valid rows without a label count as invalid and a
     summary entry 'N rows are missing is_fraud' follows the sampled errors.
-    The work is one pass over the input: the counts are gathered by an ``Observation`` on the same scan that picks
-    the first ``limit`` errors (a per-partition top-k), so the rows are parsed
-    once; the one-row report is then built from those few values.
+    The rows are parsed once: a narrow projection (position, verdict, label
+    flag, message) is persisted, and the counts and the first errors (a
+    per-partition top-k) are both read from it.  A lost block is recomputed
+    from its lineage, so the counts stay exact when executors fail.
     """
-    from pyspark.sql import Observation
-
-    observed = Observation("inspection")
-    watched = judged.observe(
-        observed,
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("valid")).alias("valid_rows"),
-        F.count_if(F.col("valid") & F.col("is_fraud").isNull()).alias("unlabelled"),
-    )
-    sample = [r["message"] for r in error_sample(watched, limit=limit).collect()]
-    stats = observed.get
+    from pyspark import StorageLevel
+
+    narrow = judged.select(
+        *INPUT_ORDER, "valid", (F.col("valid") & F.col("is_fraud").isNull()).alias("unlabelled"), "error",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = narrow.agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(F.col("valid")).alias("valid_rows"),
+            F.count_if(F.col("unlabelled")).alias("unlabelled"),
+        ).first()
+        sample = [r["message"] for r in error_sample(narrow, limit=limit).collect()]
+    finally:
+        narrow.unpersist()
     total, valid, unlabelled = stats["total_rows"], stats["valid_rows"], stats["unlabelled"]
     if require_labels:
         valid -= unlabelled

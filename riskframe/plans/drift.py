@@ -10,14 +10,13 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import contract
 from riskframe.functions.parsing import utc_hour_start
 from riskframe.operators import drift as D
 from riskframe.operators import storage as ST
-from riskframe.operators import validation
 from riskframe.operators.features import stored_features, with_features
 from riskframe.plans.validation import judged
 from riskframe.sources import storage
@@ -244,10 +243,11 @@ def drift_monitor(spark: SparkSession, data_dir: str, warn: float = contract.PSI
         invalid = rows.agg(F.count_if(~F.col("valid")).alias("n")).first()["n"]
         if invalid:
             raise ValueError(f"{invalid} landed rows are invalid")
-    observed = Observation("drift_monitor")
-    rows = rows.observe(observed, F.count_if(~F.col("valid")).alias("invalid"))
-    valid = with_features(validation.valid_rows(rows))
-    drift = D.drift_between(valid, _tag(reference, current), warn=warn, critical=critical)
+    tagged = with_features(rows.select(*[c for c in rows.columns if c != "features"]))
+    window = F.when(~F.col("valid"), F.lit("invalid")).otherwise(_tag(reference, current))
+    counts = D.checkpointed(D.value_counts(tagged, window=window))
+    invalid = counts.filter((F.col("window") == "invalid") & (F.col("position") == 1)).agg(F.sum("cnt")).first()[0] or 0
+    drift = D.drift_from_counts(counts, warn=warn, critical=critical)
     out = report_rows(drift).select(
         "feature", "psi", "status", "reference_rows", "current_rows", "overall_status", "position",
     ).orderBy("position").drop("position")
@@ -255,7 +255,6 @@ def drift_monitor(spark: SparkSession, data_dir: str, warn: float = contract.PSI
     out.write.parquet(f"{folder}/rows")
     out = spark.read.parquet(f"{folder}/rows")
     write_report(out, f"{folder}/report")
-    invalid = observed.get["invalid"]
     overall = out.select("overall_status").first()
     failed = overall is not None and overall["overall_status"] == "critical"
     spark.createDataFrame([(json.dumps({"invalid_rows": invalid, "failed": failed}),)], "summary string") \

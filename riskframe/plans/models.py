@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import contract
@@ -109,13 +109,12 @@ def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime, run
     use_utc(spark)
     events = read_table(spark, data_dir, "transaction_events")
     model, threshold = load_champion(spark, data_dir, as_of)
-    observed = Observation("score_with_champion")
-    watched = events.observe(observed, F.count_if(~ST.keeps_event_checks()).alias("skipped_rows"))
-    rows = stored_features(ST.stored_events(watched))
+    rows = stored_features(ST.stored_events(events))
     decided = decide_rows(score_rows(rows, model), model, threshold, run_id).withColumn("threshold", F.lit(threshold))
     folder = storage.run_folder(spark, "score_with_champion")
     decided.withColumn("decided_at", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(f"{folder}/decisions")
-    spark.createDataFrame([(model.model_version, threshold, observed.get["skipped_rows"])],
+    skipped = events.filter(~ST.keeps_event_checks()).count()
+    spark.createDataFrame([(model.model_version, threshold, skipped)],
                           "model_version string, threshold double, skipped_rows bigint").write.json(f"{folder}/summary")
     written = spark.read.parquet(f"{folder}/decisions")
     return written.select("transaction_id", "model_name", "model_version", "risk_score", "decision", "threshold",
