@@ -243,13 +243,14 @@ def shares_from_counts(counts: DataFrame, edges: DataFrame, *, by: Sequence[str]
 BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to a shuffle.
 
     Used for tables whose size comes from the data (edges per group), and
     only on tables that are already materialized, so the count is cheap.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    limit = BROADCAST_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if df.count() <= limit else df
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -144,3 +144,13 @@ def test_approximate_edges_keep_the_stated_rank_error(spark):
     edges = sorted(r["edge"] for r in drift.approx_quantile_edges(df).collect())
     exact = sorted(r["edge"] for r in drift.quantile_edges(df).collect())
     assert edges[0] == exact[0] == float("-inf") and edges[-1] == exact[-1] == float("inf")
+
+
+def test_shuffle_join_fallback_gives_the_same_psi(spark, monkeypatch):
+    rnd = np.random.default_rng(21)
+    rows = [("reference" if i < 400 else "current", [float(x) for x in rnd.normal(size=26)]) for i in range(700)]
+    df = spark.createDataFrame(rows, "w string, features array<double>")
+    broadcast = {r["feature"]: r["psi"] for r in drift.drift_between(df, F.col("w")).collect()}
+    monkeypatch.setattr(drift, "BROADCAST_ROWS", 0)
+    shuffled = {r["feature"]: r["psi"] for r in drift.drift_between(df, F.col("w")).collect()}
+    assert broadcast == pytest.approx(shuffled, rel=1e-12)
