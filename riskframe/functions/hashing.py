@@ -14,7 +14,6 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from riskframe import contract
 
@@ -66,22 +65,15 @@ def with_tokens(df: DataFrame, keys: DataFrame, source: str, target: str, *, dro
     return out.drop(source) if drop_source and source != target else out
 
 
-def _fingerprint_value(rows, *limb_sums):
+def fingerprint_value(rows: int, limb_sums: list) -> str:
+    """SHA-256 hex of 'ROWS:S' from the row count and eight 32-bit limb sums.
+
+    S is the sum of the row digests as unsigned 256-bit integers modulo 2^256;
+    limb i carries bits 32*(7-i) upward.  This combines one aggregated row,
+    so it runs on the Spark driver.
+    """
     total = 0
     for s in limb_sums:
         total = (total << 32) + int(s)
     total %= 1 << 256
     return hashlib.sha256(f"{rows}:{total}".encode("utf-8")).hexdigest()
-
-
-_fingerprint = F.udf(_fingerprint_value, StringType())
-
-
-def fingerprint_text(rows: Column, *limb_sums: Column) -> Column:
-    """SHA-256 hex of 'ROWS:S' from the row count and eight 32-bit limb sums.
-
-    S is the sum of the row digests as unsigned 256-bit integers modulo 2^256;
-    limb i carries bits 32*(7-i) upward.  Runs once, on the single aggregated
-    row.
-    """
-    return _fingerprint(rows, *[s.cast("string") for s in limb_sums])

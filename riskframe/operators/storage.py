@@ -153,16 +153,19 @@ def dataset_fingerprint(df: DataFrame) -> DataFrame:
 
     Each row digest (``row_digest``) is read as an unsigned 256-bit integer
     and split into eight 32-bit limbs; the limbs are summed exactly as
-    decimals with map-side partial aggregation, and the single aggregated row
-    is carried and reduced modulo 2^256.  fingerprint = SHA-256 hex of
-    'ROWS:S' with ROWS the row count and S that sum in decimal.  Equal
-    multisets of rows give equal fingerprints; a repeated row changes it.
+    decimals in one aggregation with map-side partial aggregation.  The one
+    aggregated row is combined modulo 2^256 on the Spark driver.  fingerprint
+    = SHA-256 hex of 'ROWS:S' with ROWS the row count and S that sum in
+    decimal.  Equal multisets of rows give equal fingerprints; a repeated row
+    changes it.
     """
     digests = df.select(row_digest(df).alias("_digest"))
     limbs = [F.conv(F.col("_digest").substr(1 + 8 * i, 8), 16, 10).cast("decimal(38,0)") for i in range(8)]
     sums = digests.select(*[limb.alias(f"l{i}") for i, limb in enumerate(limbs)]).agg(
         F.count(F.lit(1)).alias("rows"), *[F.coalesce(F.sum(f"l{i}"), F.lit(0)).alias(f"s{i}") for i in range(8)])
-    return sums.select("rows", hashing.fingerprint_text(F.col("rows"), *[F.col(f"s{i}") for i in range(8)]).alias("fingerprint"))
+    row = sums.first()
+    fingerprint = hashing.fingerprint_value(row["rows"], [row[f"s{i}"] for i in range(8)])
+    return df.sparkSession.createDataFrame([(row["rows"], fingerprint)], "rows bigint, fingerprint string")
 
 
 def conform_incoming(incoming: DataFrame, *, secret: str) -> DataFrame:
