@@ -21,6 +21,11 @@ def read_vocabulary(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+#: The character by which the vocabulary writes each byte: itself where it is printable in Latin-1, else the next free one from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class WordEncoder(dict):
     """Token ids of white-space separated words, each as little-endian 32-bit bytes.
 
@@ -29,7 +34,7 @@ class WordEncoder(dict):
     up to ``limit`` each.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 250_000):
+    def __init__(self, vocabulary: str, limit: int = 700_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
@@ -49,10 +54,8 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if piece.isascii():
-            ids = np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
-        else:
-            ids = self._whole(piece)
+        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
         self.pieces[piece] = ids
         return ids
 
