@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from riskframe.llm.chunk_encoding import encode_documents
 from riskframe.llm.exact_dedup import exact_duplicates
 from riskframe.llm.licenses import scan_licenses
+from riskframe.llm.near_dedup import near_duplicates
 from riskframe.llm.packing import pack_documents
+from riskframe.llm.phrase_dedup import remove_recurring_passages
 from riskframe.llm.quality import judge_quality
 from riskframe.llm.secrets import find_secrets
+from riskframe.llm.suffix_dedup import remove_repeated_strings
 from riskframe.llm.tokens import read_vocabulary
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.sources.tables import read_table
@@ -38,6 +41,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("document.doc_id", *(f"measured.{c}" for c in counts), "base_failed", "kept", "quality")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate texts each document belongs to, and the one document of it that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts each document belongs to, and the one document of it that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -54,6 +62,23 @@ def token_roundtrip(spark: SparkSession, data_dir: str, tokenizers: str | None =
     )
 
 
+def _removed(spans: str):
+    """Symbols in removed runs."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, run: total + run.end - run.start).alias("n_removed")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur again anywhere."""
+    left = remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", _removed("removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur again anywhere."""
+    left = remove_recurring_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", _removed("removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packing(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     packed = pack_documents(read_table(spark, data_dir, "documents"), vocabulary(tokenizers), end_id=END_OF_DOCUMENT)
