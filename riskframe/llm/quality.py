@@ -20,13 +20,16 @@ SYMBOLS = "[#*$%&|<>]+"
 
 #: What each rule measures, and from which value on it votes.  All but the last vote bad.
 RULES = {
-    "symbols": (lambda m: m.n_symbols / m.word_chars, 0.05),
-    "capitals": (lambda m: m.n_capitals / m.word_chars, 0.3),
-    "exclamations": (lambda m: m.n_exclamations / m.n_words, 0.2),
-    "repeated_words": (lambda m: m.n_repeat_words / m.n_words, 0.45),
-    "repeated_lines": (lambda m: m.n_dup_lines / m.n_lines, 0.5),
-    "short_words": (lambda m: m.n_words / m.word_chars, 0.5),
-    "plain_prose": (lambda m: 1 - (m.n_symbols + m.n_capitals + m.n_exclamations) / m.word_chars - m.n_repeat_words / m.n_words / 4, 0.9),
+    "symbols": (lambda m: F.try_divide(m.n_symbols, m.word_chars), 0.05),
+    "capitals": (lambda m: F.try_divide(m.n_capitals, m.word_chars), 0.3),
+    "exclamations": (lambda m: F.try_divide(m.n_exclamations, m.n_words), 0.2),
+    "repeated_words": (lambda m: F.try_divide(m.n_repeat_words, m.n_words), 0.45),
+    "repeated_lines": (lambda m: F.try_divide(m.n_dup_lines, m.n_lines), 0.5),
+    "short_words": (lambda m: F.try_divide(m.n_words, m.word_chars), 0.5),
+    "plain_prose": (
+        lambda m: 1 - F.try_divide(m.n_symbols + m.n_capitals + m.n_exclamations, m.word_chars) - F.try_divide(m.n_repeat_words, 4 * m.n_words),
+        0.9,
+    ),
 }
 
 
@@ -89,7 +92,7 @@ def votes(measured: Column) -> Column:
     """For each rule 1 (good), -1 (bad) or 0 (abstains); all abstain on a text without words."""
     good = list(RULES)[-1]
     return F.array(
-        *(F.when((measured.n_words > 0) & (value(measured) >= least), 1 if name == good else -1).otherwise(0) for name, (value, least) in RULES.items())
+        *(F.when(value(measured) >= least, 1 if name == good else -1).otherwise(0) for name, (value, least) in RULES.items())
     )
 
 

@@ -67,11 +67,9 @@ def gram_hashes(data: bytes, symbols: Symbols) -> np.ndarray:
     return hashed
 
 
-def zones_of(data: bytes, symbols: Symbols) -> list[tuple[int, int, int, int, int]]:
-    """For each zone of a text: first window, number of windows, anchor's distance from the start, hash of the anchor, hash of all."""
+def zones_of(data: bytes, symbols: Symbols) -> tuple[np.ndarray, ...]:
+    """For each zone of a text of a window or more: first window, number of windows, anchor's distance from the start, hash of the anchor, hash of all."""
     width, window = symbols.width, symbols.window
-    if len(data) < window * width:
-        return []
     grams = gram_hashes(data, symbols)
     reach = window - symbols.gram + 1
     lowest, covered = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64), 1
@@ -85,7 +83,7 @@ def zones_of(data: bytes, symbols: Symbols) -> list[tuple[int, int, int, int, in
     ends = np.append(starts[1:], len(anchors))
     held, view = anchors[starts], memoryview(data)
     whole = [xxhash.xxh3_64_intdigest(view[a * width : b * width]) for a, b in zip(starts.tolist(), (ends + window - 1).tolist())]
-    return list(zip(starts.tolist(), (ends - starts).tolist(), (held - starts).tolist(), grams[held].view(np.int64).tolist(), np.array(whole, np.uint64).view(np.int64).tolist()))
+    return starts, ends - starts, held - starts, grams[held].view(np.int64), np.array(whole, np.uint64).view(np.int64)
 
 
 def keyed(source: DataFrame) -> DataFrame:
@@ -106,8 +104,12 @@ def recurring_spans(texts: DataFrame, symbols: Symbols, find: Callable[[list[Zon
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = ((key, zones_of(symbols.encode(text), symbols)) for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            yield _table([(key, *zone) for key, zones in rows for zone in zones], ZONES)
+            coded = ((key, symbols.encode(text)) for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            found = [(key, zones_of(data, symbols)) for key, data in coded if len(data) >= window * width]
+            if found:
+                keys = np.repeat(np.array([key for key, _ in found], np.int64), [len(zones[0]) for _, zones in found])
+                columns = keys, *(np.concatenate(parts) for parts in zip(*(zones for _, zones in found)))
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype()), f.type) for c, f in zip(columns, ZONES)], schema=ZONES)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):

@@ -170,6 +170,18 @@ def labelled_credentials(docs: DataFrame, per_kind: int) -> dict[str, list[str]]
     return dict(examples)
 
 
+def credential_spans(text: str, formats: CredentialFormats) -> list[dict]:
+    """Pattern spans, and spans of other tokens that have the format of a credential, by start and kind."""
+    known = pattern_spans(text)
+    spans = [{"kind": kind, "start": start, "end": end, "score": None} for kind, start, end, _ in known]
+    for m in CANDIDATE.finditer(text):
+        if not any(start < m.end() and m.start() < end for _, start, end, _ in known):
+            score = formats.score(m[0])
+            if score >= 0:
+                spans.append({"kind": "format", "start": m.start(), "end": m.end(), "score": score})
+    return sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"])))
+
+
 def redact(text: str, spans: list[dict], mark: str) -> str:
     """The text with each stretch covered by spans replaced by ``mark``."""
     parts, done = [], 0
@@ -196,18 +208,22 @@ def find_secrets(docs: DataFrame, *, examples: dict[str, list[str]] | None = Non
     source = id_and_text(docs, id_col, text_col)
     formats = CredentialFormats(labelled_credentials(source, per_kind) if examples is None else examples)
 
-    def find(text: str) -> list[dict]:
-        known = pattern_spans(text)
-        spans = [{"kind": kind, "start": start, "end": end, "score": None} for kind, start, end, _ in known]
-        for m in CANDIDATE.finditer(text):
-            if not any(start < m.end() and m.start() < end for _, start, end, _ in known):
-                score = formats.score(m[0])
-                if score >= 0:
-                    spans.append({"kind": "format", "start": m.start(), "end": m.end(), "score": score})
-        return sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"])))
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([find(t) for t in batch.column(1).to_pylist()], SPAN_TYPE)], ["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([credential_spans(t, formats) for t in batch.column(1).to_pylist()], SPAN_TYPE)], ["doc_id", "spans"])
 
     return source.mapInArrow(scan, SPANS)
+
+
+def redact_secrets(docs: DataFrame, *, mark: str = "[secret]", per_kind: int = 1000, text_col: str = "text") -> DataFrame:
+    """The same rows and columns, with every credential in ``text_col`` replaced by ``mark``; null texts stay null."""
+    formats = CredentialFormats(labelled_credentials(docs.select(F.lit(0), F.coalesce(text_col, F.lit("")).alias("text")), per_kind))
+    place = docs.columns.index(text_col)
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = [t if t is None else redact(t, credential_spans(t, formats), mark) for t in batch.column(place).to_pylist()]
+            columns = [*batch.columns[:place], pa.array(texts, pa.string()), *batch.columns[place + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(replace, docs.schema)
