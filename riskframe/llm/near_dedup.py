@@ -8,10 +8,12 @@ counts.  Bands of the signature name candidates, and every link is verified on
 the whole multisets.
 
 Texts with equal multisets are one node from the start.  In each bucket of a
-band all nodes are first compared with one of them, so a group of near copies
-costs as many comparisons as it has members.  Nodes that are connected by then
-need no further comparison; what a bucket still holds of different components
-is compared in full.
+band all nodes are first compared with the most central one, which meets most
+others over all buckets, so a group of near copies costs as many comparisons
+as it has members.  Nodes that are connected by then need no further
+comparison.  Nodes that still share a bucket with another component are mostly
+different texts around a common passage; they are compared where they share
+one of their rare shingles, so common passages don't bring all texts together.
 """
 
 from __future__ import annotations
@@ -122,6 +124,46 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float, words: int) -> D
     return both.select("high", "low", "a", "b").mapInArrow(verify, "high long, low long")
 
 
+def _occurrences(text: str, words: int) -> np.ndarray:
+    """A hash for each occurrence of each shingle, so that equal multisets give equal sets."""
+    found, counts = shingles(text, words)
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(found, counts) + number.astype(np.uint64) * GOLDEN)
+
+
+def _sharing_rare_shingles(nodes: DataFrame, least: float, words: int) -> DataFrame:
+    """All pairs ``high, low`` of ``node, component, text`` rows that may be similar enough, of different components.
+
+    Similar texts share the part ``least`` of each one's shingles.  So in any
+    common order of shingles they share one of the first part 1 - ``least``.
+    Shingles of more than 20 nodes and a thousandth of all come last in that
+    order and bring no texts together; there are at most a thousand times as
+    many as in a mean text.
+    """
+
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            found = [_occurrences(t, words) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
+
+    common = nodes.select("text").mapInArrow(every, "shingle long").groupBy("shingle").count().where(F.col("count") > max(20, nodes.count() // 1000))
+    frequent = np.sort(np.array([r["shingle"] for r in common.select("shingle").collect()], np.int64).view(np.uint64))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            kept = []
+            for text in batch.column(2).to_pylist():
+                found = _occurrences(text, words)
+                rare = np.sort(found[frequent[np.searchsorted(frequent[:-1], found)] != found]) if len(frequent) else np.sort(found)
+                kept.append(rare[: len(found) - int(np.ceil(least * len(found) - 1e-9)) + 1])
+            rows = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(rows)) for k in (0, 1)), pa.array(np.concatenate(kept).view(np.int64))], ["node", "component", "shingle"])
+
+    rare = as_table(nodes.select("node", "component", "text").mapInArrow(first, "node long, component long, shingle long"), "near_dedup")
+    met = rare.join(rare.toDF("other", "other_component", "shingle"), "shingle").where("node > other and component <> other_component")
+    return met.select(F.col("node").alias("high"), F.col("other").alias("low")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, *, least: float = 0.8, words: int = 5, bands: int = 20, band_rows: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -132,7 +174,9 @@ def near_duplicates(
     for the rows with that id.  Texts whose multisets of ``words``-word
     shingles have a weighted Jaccard similarity of ``least`` or more are
     linked, directly or through others.  At 0.8 the bands miss a direct link with
-    a probability of 3 in 100,000, less above.  Null and empty texts are copies
+    a probability of 3 in 100,000, less above.  In a large family of edited
+    copies, two texts that are both unlike its most central one are linked only
+    if they share a rare shingle.  Null and empty texts are copies
     of each other.  Rows that share an id count as one document; rows without
     an id join no group and are kept.
     """
@@ -151,20 +195,22 @@ def near_duplicates(
     nodes = known.groupBy("print").agg(F.min("doc_id").alias("node"))
     copies = known.join(nodes, "print").select("doc_id", "node", "bands")
     members = as_table(copies.where("doc_id = node").select("node", F.explode("bands").alias("band")), "near_dedup")
-    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("low")).where("n > 1")
-    shared = as_table(members.join(buckets, "band").select("band", "node", "low"), "near_dedup")
-    pairs = as_table(shared.where("node > low").select(F.col("node").alias("high"), "low").distinct(), "near_dedup")
+    buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = as_table(members.join(buckets, "band"), "near_dedup")
+    central = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    pivots = shared.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("pivot"))
+    met = shared.join(pivots, "band").where("node <> pivot")
+    pairs = as_table(met.select(F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")).distinct(), "near_dedup")
     involved = pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct()
     texts = as_table(source.join(involved, "doc_id", "left_semi"), "near_dedup")
     links = as_table(_verified(pairs, texts, least, words), "near_dedup")
 
-    # Buckets that still hold nodes of different components: the rest of their pairs.
-    placed = shared.join(connected_components(links), "node", "left").select("band", "node", "low", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(connected_components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
-    rest = as_table(placed.join(mixed, "band"), "near_dedup")
-    left, right = rest.where("node > low"), rest.where("node > low").toDF("band", "other", "low_", "component_")
-    across = left.join(right, "band").where("node > other and component <> component_").select(F.col("node").alias("high"), F.col("other").alias("low")).distinct()
-    more = _verified(across.join(pairs, ["high", "low"], "left_anti"), texts, least, words)
+    rest = placed.join(mixed, "band").groupBy("node").agg(F.min("component").alias("component"))
+    left = as_table(texts.join(rest, F.col("doc_id") == F.col("node")).select("node", "component", "text"), "near_dedup")
+    across = _sharing_rare_shingles(left, least, words).join(pairs, ["high", "low"], "left_anti")
+    more = _verified(across, texts, least, words)
 
     copied = known.join(nodes, "print").where("doc_id > node").select(F.col("doc_id").alias("high"), F.col("node").alias("low"))
     groups = connected_components(links.unionByName(more).unionByName(copied))
