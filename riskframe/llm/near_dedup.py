@@ -192,7 +192,7 @@ def near_duplicates(
 
     signed = as_table(source.mapInArrow(sign, "doc_id long, print binary, bands array<long>"), "near_dedup")
     known = signed.where("doc_id is not null")
-    nodes = known.groupBy("print").agg(F.min("doc_id").alias("node"))
+    nodes = as_table(known.groupBy("print").agg(F.min("doc_id").alias("node")), "near_dedup")
     copies = known.join(nodes, "print").select("doc_id", "node", "bands")
     members = as_table(copies.where("doc_id = node").select("node", F.explode("bands").alias("band")), "near_dedup")
     buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")

@@ -139,7 +139,7 @@ def recurring_spans(texts: DataFrame, symbols: Symbols, find: Callable[[list[Zon
 
     zones = as_table(texts.select("text_key", "text").mapInArrow(cut, ddl(ZONES)), "recurrence")
     keys = zones.groupBy("key").agg(F.count("*").alias("n"), (F.min("zone") != F.max("zone")).alias("differ")).where("n > 1").drop("n")
-    shared = as_table(zones.join(keys, "key"), "recurrence")
+    shared = as_table(zones.join(as_table(keys, "recurrence"), "key"), "recurrence")  # stored first, as only joins of plain tables split a hot key
     kinds = as_table(
         shared.groupBy("key", "zone").agg(F.count("*").alias("n"), F.max("differ").alias("differ"), F.min(F.struct("text_key", "start", "windows", "anchor")).alias("one")),
         "recurrence",
