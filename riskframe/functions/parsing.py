@@ -151,3 +151,14 @@ def utc_date(ts: Column) -> Column:
 def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding a timestamp."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
+def object_keys(text: Column) -> Column:
+    """Keys of a text that is one JSON object and nothing else; null for any other text.
+
+    The parser stops after the first value, so the text is also read inside an
+    object and inside an array: anything behind the first value shows there.
+    """
+    alone = (F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))) & (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(alone, F.json_object_keys(text))

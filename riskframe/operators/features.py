@@ -121,14 +121,15 @@ def standardize_stats(matrix: DataFrame, *, names: tuple[str, ...] = contract.FE
     return wide.select(F.inline(rows))
 
 
-def stored_features(events: DataFrame) -> DataFrame:
+def stored_features(events: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feature rows of stored events: the backfill layout.
 
     transaction_id, customer_token, event_date (UTC), features, label (stored
-    label as a double, null kept), feature_schema_version, plus event_time.
+    label as a double, null kept), feature_schema_version, plus event_time
+    and the columns named in ``keep``.
     """
     base = events.withColumn("amount", F.col("amount").cast("double"))
     return with_features(base).select(
         "transaction_id", "customer_token", utc_date(F.col("event_time")).alias("event_date"),
-        "features", F.col("label").cast("double").alias("label"), "feature_schema_version", "event_time",
+        "features", F.col("label").cast("double").alias("label"), "feature_schema_version", "event_time", *keep,
     )

@@ -84,7 +84,7 @@ def checksum_audit(models: DataFrame, files: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("expected").isNull() | (F.col("expected") == ""), F.lit("missing_checksum"))
         .when(F.col("actual").isNull(), F.lit("missing_file"))
-        .when(F.col("actual") != F.lower(F.col("expected")), F.lit("mismatch"))
+        .when(F.col("actual") != F.col("expected"), F.lit("mismatch"))
         .otherwise(F.lit("ok"))
     )
     return joined.select("model_name", "model_version", "artifact_path", "expected", "actual", status.alias("status"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import contract
-from riskframe.functions.parsing import strip_text
+from riskframe.functions.parsing import object_keys, strip_text
 from riskframe.operators import validation
 from riskframe.sources.messages import TEXT_SCHEMA, missing_keys, missing_message
 
@@ -33,7 +33,7 @@ def judge_requests(requests: DataFrame, *, body: str = "body", keep: tuple[str,
     """
     allowed = F.array(*[F.lit(k) for k in contract.REQUIRED_FIELDS])
     staged = requests.withColumn("_text", F.col(body).cast("string"))
-    staged = staged.withColumn("_keys", F.json_object_keys("_text"))
+    staged = staged.withColumn("_keys", object_keys(F.col("_text")))
     staged = staged.withColumn("_fields", F.when(F.col("_keys").isNotNull(), F.from_json("_text", TEXT_SCHEMA)))
     extra = F.array_sort(F.array_except(F.coalesce("_keys", F.array()), allowed))
     structural = F.array_compact(F.array(

@@ -37,14 +37,26 @@ def _tag(reference: tuple, current: tuple):
     return F.when(_in(reference), F.lit(D.REFERENCE)).when(_in(current), F.lit(D.CURRENT))
 
 
-def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of stored events (distinct rows that keep the stored checks)."""
+def events_within(spark: SparkSession, data_dir: str, *windows: tuple) -> DataFrame:
+    """Stored events of the time windows (distinct rows that keep the stored checks); an end of None leaves a window open.
+
+    The bounds are plain comparisons before the rows are deduplicated, so they
+    reach the scan and nothing outside the windows is read.
+    """
     use_utc(spark)
-    return stored_features(ST.stored_events(read_table(spark, data_dir, "transaction_events")))
+    inside = F.lit(False)
+    for start, end in windows:
+        inside = inside | (_in((start, end)) if end else F.col("event_time") >= F.lit(start))
+    return ST.stored_events(read_table(spark, data_dir, "transaction_events").where(inside))
+
+
+def stored_rows(spark: SparkSession, data_dir: str, *windows: tuple) -> DataFrame:
+    """Feature rows of the stored events within the time windows."""
+    return stored_features(events_within(spark, data_dir, *windows))
 
 
 def _reference_counts(spark, data_dir, reference):
-    rows = stored_rows(spark, data_dir)
+    rows = stored_rows(spark, data_dir, reference)
     counts = D.checkpointed(D.value_counts(rows, window=F.when(_in(reference), F.lit(D.REFERENCE))))
     if counts.filter(F.col("position") == 1).limit(1).count() == 0:
         raise ValueError("the reference window is empty")
@@ -63,7 +75,7 @@ def approx_quantile_bins(spark: SparkSession, data_dir: str, reference: tuple =
 
     Memory per feature is bounded by ``accuracy`` however large the window.
     """
-    ref = stored_rows(spark, data_dir).filter(_in(reference))
+    ref = stored_rows(spark, data_dir, reference)
     D.window_rows(ref, name="reference window").first()
     edges = D.approx_quantile_edges(D.long_values(ref), bins=bins, accuracy=accuracy)
     return edges.select("feature", F.col("edge_index").cast("int"), "edge")
@@ -72,7 +84,7 @@ def approx_quantile_bins(spark: SparkSession, data_dir: str, reference: tuple =
 def bin_shares(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_WINDOW,
                current: tuple = CURRENT_WINDOW, bins: int = 10) -> DataFrame:
     """Counts and floored shares of both windows in each feature's bins."""
-    rows = stored_rows(spark, data_dir)
+    rows = stored_rows(spark, data_dir, reference, current)
     counts = D.checkpointed(D.value_counts(rows, window=_tag(reference, current)))
     edges = D.edges_from_counts(counts.filter(F.col("window") == D.REFERENCE), bins=bins)
     shares = D.shares_from_counts(counts, edges)
@@ -83,7 +95,7 @@ def bin_shares(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_
 def psi(spark: SparkSession, data_dir: str, reference: tuple = REFERENCE_WINDOW,
         current: tuple = CURRENT_WINDOW, bins: int = 10) -> DataFrame:
     """PSI of each feature between the two windows."""
-    out = D.drift_between(stored_rows(spark, data_dir), _tag(reference, current), bins=bins)
+    out = D.drift_between(stored_rows(spark, data_dir, reference, current), _tag(reference, current), bins=bins)
     return out.select("feature", "psi")
 
 
@@ -91,7 +103,7 @@ def drift_status(spark: SparkSession, data_dir: str, warn: float = contract.PSI_
                  critical: float = contract.PSI_CRITICAL, reference: tuple = REFERENCE_WINDOW,
                  current: tuple = CURRENT_WINDOW) -> DataFrame:
     """PSI and status of each feature."""
-    out = D.drift_between(stored_rows(spark, data_dir), _tag(reference, current), warn=warn, critical=critical)
+    out = D.drift_between(stored_rows(spark, data_dir, reference, current), _tag(reference, current), warn=warn, critical=critical)
     return out.select("feature", "psi", "status")
 
 
@@ -107,7 +119,7 @@ def drift_report(spark: SparkSession, data_dir: str, warn: float = contract.PSI_
                  critical: float = contract.PSI_CRITICAL, reference: tuple = REFERENCE_WINDOW,
                  current: tuple = CURRENT_WINDOW) -> DataFrame:
     """Drift report of stored events; also written as one nested JSON document."""
-    drift = D.drift_between(stored_rows(spark, data_dir), _tag(reference, current), warn=warn, critical=critical)
+    drift = D.drift_between(stored_rows(spark, data_dir, reference, current), _tag(reference, current), warn=warn, critical=critical)
     rows = report_rows(drift).select(
         "feature", F.col("position").cast("int"), "psi", "status", "reference_rows", "current_rows", "overall_status",
     ).orderBy("position")
@@ -131,8 +143,7 @@ def segment_drift(spark: SparkSession, data_dir: str, segment_by: str = "merchan
     """PSI and status of each feature within each segment (edges from the segment's own reference rows)."""
     if segment_by not in ("merchant_category", "country"):
         raise ValueError("segment_by must be 'merchant_category' or 'country'")
-    use_utc(spark)
-    events = ST.stored_events(read_table(spark, data_dir, "transaction_events"))
+    events = events_within(spark, data_dir, reference, current)
     rows = with_features(events.withColumn("amount", F.col("amount").cast("double"))).withColumn(
         "segment", F.col(segment_by))
     out = D.drift_between(rows, _tag(reference, current), by=("segment",), warn=warn, critical=critical)
@@ -150,7 +161,7 @@ def hourly_drift(spark: SparkSession, data_dir: str, warn: float = contract.PSI_
     of its non-empty bins.  No hour x bin grid is built.
     """
     D.check_thresholds(warn, critical)
-    rows = stored_rows(spark, data_dir).withColumn(
+    rows = stored_rows(spark, data_dir, reference, (reference[1], None)).withColumn(
         "hour_start", F.when(F.col("event_time") >= F.lit(reference[1]), utc_hour_start(F.col("event_time"))))
     window = F.when(_in(reference), F.lit(D.REFERENCE)).when(F.col("hour_start").isNotNull(), F.lit(D.CURRENT))
     counts = D.checkpointed(D.value_counts(rows, window=window, by=("hour_start",)))
@@ -205,7 +216,7 @@ def categorical_drift(spark: SparkSession, data_dir: str, warn: float = contract
     """PSI of categorical columns with one bin per stored value (null is its own value)."""
     D.check_thresholds(warn, critical)
     use_utc(spark)
-    events = read_table(spark, data_dir, "transaction_events")
+    events = read_table(spark, data_dir, "transaction_events").where(_in(reference) | _in(current))
     tagged = events.select(
         F.when(_in(reference), F.lit("reference")).when(_in(current), F.lit("current")).alias("window"),
         *[F.col(c).cast("string").alias(c) for c in CATEGORICAL_COLUMNS],

@@ -49,18 +49,17 @@ def score_transactions(spark: SparkSession, data_dir: str, model_version: str |
 def decide_rows(scored: DataFrame, model: R.Model, threshold: float, run_id: str) -> DataFrame:
     """Decision, rounded score, model identity and a request id per scored row.
 
-    The request id is derived from the run, the transaction, the version and
-    the row's place in the input, so it is unique per row and the same when
-    the same input is decided again in the same run.
+    The request id is derived from the run, the version and the ``row_key``
+    column, which tells the rows apart by their content.  So it is the same
+    when the same rows are decided again in the same run, in any order.
     """
-    row_key = F.monotonically_increasing_id()
     return scored.select(
         "transaction_id",
         F.round("score", 6).alias("risk_score"),
         S.decision(F.col("score"), threshold).alias("decision"),
         F.lit(model.model_name).alias("model_name"),
         F.lit(model.model_version).alias("model_version"),
-        S.uuid_from(F.lit(run_id), F.col("transaction_id"), F.lit(model.model_version), row_key).alias("request_id"),
+        S.uuid_from(F.lit(run_id), F.col("transaction_id"), F.lit(model.model_version), F.col("row_key")).alias("request_id"),
     )
 
 
@@ -70,7 +69,10 @@ def decide(spark: SparkSession, data_dir: str, model_version: str | None = None,
     use_utc(spark)
     models = _models(spark, data_dir)
     model = R.load_model(models, model_version or default_version(models))
-    scored = score_rows(stored_features(read_table(spark, data_dir, "transaction_events")), model)
+    events = ST.stored_events(read_table(spark, data_dir, "transaction_events"))
+    content = F.sha2(F.to_json(F.struct(*events.columns)), 256)
+    keyed = events.withColumn("row_key", content)
+    scored = score_rows(stored_features(keyed, keep=("row_key",)), model)
     return decide_rows(scored, model, threshold, run_id)
 
 

@@ -107,6 +107,7 @@ def score_drift(spark: SparkSession, data_dir: str, reference: tuple | None = No
     t = F.col("decided_at")
     window = (F.when((t >= F.lit(reference[0])) & (t < F.lit(reference[1])), F.lit(D.REFERENCE))
               .when((t >= F.lit(current[0])) & (t < F.lit(current[1])), F.lit(D.CURRENT)))
-    rows = decisions.select("model_version", "decided_at", F.array(F.col("risk_score")).alias("features"))
+    rows = decisions.where(((t >= F.lit(reference[0])) & (t < F.lit(reference[1]))) | ((t >= F.lit(current[0])) & (t < F.lit(current[1])))).select(
+        "model_version", "decided_at", F.array(F.col("risk_score")).alias("features"))
     out = D.drift_between(rows, window, by=("model_version",), names=("risk_score",), warn=warn, critical=critical)
     return out.select("model_version", "psi", "status", "reference_rows", "current_rows")
