@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -58,6 +59,15 @@ def model_from_row(r) -> Model:
     )
 
 
+def artifact_content(model: Model, feature_schema_version: str, features: tuple[str, ...]) -> bytes:
+    """The stored file of a model: one JSON object with its identity, features and coefficients."""
+    return json.dumps({
+        "model_name": model.model_name, "model_version": model.model_version,
+        "feature_schema_version": feature_schema_version, "features": list(features),
+        "weights": model.weights, "mean": model.mean, "scale": model.scale, "bias": model.bias,
+    }, sort_keys=True).encode()
+
+
 def champion_at(promotions: DataFrame, as_of: datetime, model_name: str | None = None) -> tuple[str, str, float]:
     """(model_name, model_version, threshold) of the latest promotion at or before ``as_of``.
 

@@ -3,7 +3,8 @@ champion scoring and backtests of every registered version."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from riskframe.operators.features import stored_features
 from riskframe.operators.labels import confusion
 from riskframe.operators.ranking import rank_auc
 from riskframe.sources import storage
-from riskframe.sources.tables import read_table, use_utc
+from riskframe.sources.tables import append_table, read_table, use_utc
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +64,19 @@ def decide_rows(scored: DataFrame, model: R.Model, threshold: float, run_id: str
     )
 
 
+def decidable_rows(events: DataFrame) -> DataFrame:
+    """Feature rows of the distinct stored events that keep the stored checks, with the ``row_key`` that decisions need."""
+    rows = ST.stored_events(events)
+    return stored_features(rows.withColumn("row_key", F.sha2(F.to_json(F.struct(*rows.columns)), 256)), keep=("row_key",))
+
+
 def decide(spark: SparkSession, data_dir: str, model_version: str | None = None,
            threshold: float = contract.DEFAULT_THRESHOLD, run_id: str = "decide") -> DataFrame:
     """Approve or review each stored event at ``threshold`` with one registered version."""
     use_utc(spark)
     models = _models(spark, data_dir)
     model = R.load_model(models, model_version or default_version(models))
-    events = ST.stored_events(read_table(spark, data_dir, "transaction_events"))
-    content = F.sha2(F.to_json(F.struct(*events.columns)), 256)
-    keyed = events.withColumn("row_key", content)
-    scored = score_rows(stored_features(keyed, keep=("row_key",)), model)
+    scored = score_rows(decidable_rows(read_table(spark, data_dir, "transaction_events")), model)
     return decide_rows(scored, model, threshold, run_id)
 
 
@@ -101,38 +105,60 @@ def load_champion(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[
     return R.load_model(models, version, name), threshold
 
 
-def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime, run_id: str = "champion") -> DataFrame:
+def promote(spark: SparkSession, registry: str, model_version: str, threshold: float = contract.DEFAULT_THRESHOLD,
+            promoted_at: datetime | None = None) -> DataFrame:
+    """Make a registered version the champion from ``promoted_at`` (default: now) on.
+
+    Promoting an older version again is a rollback.  The version's artifact
+    must match its recorded checksum.  Returns the appended promotion.
+    """
+    models = _models(spark, registry)
+    model = R.load_model(models, model_version)
+    R.verify_artifact(models, read_table(spark, registry, "artifact_files"), model.model_name, model_version)
+    promotion = spark.createDataFrame(
+        [(model.model_name, model_version, float(threshold), promoted_at or datetime.now(timezone.utc))],
+        "model_name string, model_version string, threshold double, promoted_at timestamp")
+    append_table(promotion, registry, "model_promotions")
+    return promotion
+
+
+def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime, run_id: str = "champion", *,
+                        registry: str | None = None, output: str | None = None) -> DataFrame:
     """Score each distinct stored event that keeps the stored checks with the champion at ``as_of``.
 
-    The decisions are appended to a decisions table in the run folder (the
-    stored decision schema, decided_at = as_of) and read back; the number of
-    rows skipped for breaking a stored check is written next to them.
+    The decisions are appended to a decisions table in ``output`` (by default
+    a new run folder; the stored decision schema, decided_at = as_of), and all
+    decisions of that table are returned.  The number of rows skipped for
+    breaking a stored check is appended next to them.  ``registry`` is the
+    folder of the model registry, by default that of the data.
     """
     use_utc(spark)
     events = read_table(spark, data_dir, "transaction_events")
-    model, threshold = load_champion(spark, data_dir, as_of)
-    rows = stored_features(ST.stored_events(events))
-    decided = decide_rows(score_rows(rows, model), model, threshold, run_id).withColumn("threshold", F.lit(threshold))
-    folder = storage.run_folder(spark, "score_with_champion")
+    model, threshold = load_champion(spark, registry or data_dir, as_of)
+    decided = decide_rows(score_rows(decidable_rows(events), model), model, threshold, run_id).withColumn("threshold", F.lit(threshold))
+    folder = output or storage.run_folder(spark, "score_with_champion")
     decided.withColumn("decided_at", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(f"{folder}/decisions")
     skipped = events.filter(~ST.keeps_event_checks()).count()
     spark.createDataFrame([(model.model_version, threshold, skipped)],
-                          "model_version string, threshold double, skipped_rows bigint").write.json(f"{folder}/summary")
+                          "model_version string, threshold double, skipped_rows bigint").write.mode("append").json(f"{folder}/summary")
     written = spark.read.parquet(f"{folder}/decisions")
     return written.select("transaction_id", "model_name", "model_version", "risk_score", "decision", "threshold",
                           "request_id")
 
 
 def version_backtest(spark: SparkSession, data_dir: str, start: datetime | None = None,
-                     end: datetime | None = None) -> DataFrame:
-    """Score labelled stored events with every registered version and compare them.
+                     end: datetime | None = None, versions: Sequence[str] | None = None) -> DataFrame:
+    """Score labelled stored events with registered versions and compare them.
 
-    Every version's score is one literal expression, so all versions are
+    ``versions`` names those to compare, by default all.  As each adds to the
+    work for every event, name a few once the registry is long.  Every version's score is one literal expression, so all versions are
     scored in a single pass over the events; the rows are then stacked by
     version for the per-version AUC and confusion counts.
     """
     use_utc(spark)
     models_df = _models(spark, data_dir)
+    if versions is not None:
+        models_df = models_df.filter(F.col("model_version").isin(list(versions)))
     models = [R.model_from_row(r) for r in models_df.dropDuplicates(["model_name", "model_version"]).collect()]
     promos = read_table(spark, data_dir, "model_promotions")
     thresholds = {r["model_version"]: float(r["t"]) for r in promos.groupBy("model_version").agg(

@@ -7,6 +7,7 @@ executor recompute from stored rows instead of from the landed text.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from riskframe.operators import registry as R
 from riskframe.operators import storage as ST
 from riskframe.operators import training as TR
 from riskframe.operators import validation
-from riskframe.plans.validation import judged
+from riskframe.plans.models import promote as promote_version
+from riskframe.plans.validation import judged, split_and_quarantine
 from riskframe.sources import storage
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import append_table, read_table
 
 IDENTITY = ("transaction_id", "source_file", "line_no")
 
@@ -31,28 +33,20 @@ class QualityGateError(RuntimeError):
     """A candidate model failed the promotion gate."""
 
 
-def labelled_matrix(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of valid, labelled landed transactions, with their identity.
 
-    Invalid and unlabelled rows are left out (``strict`` fails on any of
-    them).  The matrix is written to the run folder and read back.
+    Invalid and unlabelled rows are left out.  The matrix is written to the
+    run folder and read back.
     """
-    rows = judged(spark, data_dir)
-    if strict:
-        bad = rows.agg(F.count_if(~F.col("valid") | F.col("is_fraud").isNull()).alias("n")).first()["n"]
-        if bad:
-            raise ValueError(f"{bad} landed rows are invalid or unlabelled")
-    valid = validation.valid_rows(rows).filter(F.col("is_fraud").isNotNull())
-    matrix = FO.feature_matrix(valid, keep=("source_file", "line_no"))
-    folder = storage.run_folder(spark, "training_matrix")
-    matrix.write.parquet(folder)
-    return spark.read.parquet(folder)
+    valid = validation.valid_rows(judged(spark, data_dir)).filter(F.col("is_fraud").isNotNull())
+    return storage.stored(FO.feature_matrix(valid, keep=("source_file", "line_no")), "training_matrix")
 
 
 def split_matrix(spark: SparkSession, data_dir: str, seed: int = contract.SPLIT_SEED,
                  test_ratio: float = contract.TEST_RATIO) -> DataFrame:
     matrix = labelled_matrix(spark, data_dir)
-    return TR.train_test_split(matrix, seed=seed, test_ratio=test_ratio).persist()
+    return storage.stored(TR.train_test_split(matrix, seed=seed, test_ratio=test_ratio), "training_split")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = contract.SPLIT_SEED,
@@ -111,20 +105,31 @@ def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_register(spark: SparkSession, data_dir: str, registry: str | None = None, *,
                        model_name: str = contract.MODEL_NAME, promote: bool = True, strict: bool = False,
                        threshold: float = contract.DEFAULT_THRESHOLD, seed: int = contract.SPLIT_SEED,
-                       test_ratio: float = contract.TEST_RATIO, drift_status: str | None = None) -> DataFrame:
+                       test_ratio: float = contract.TEST_RATIO, drift_status: str | None = None,
+                       minimum_roc_auc: float = contract.MINIMUM_ROC_AUC,
+                       minimum_recall: float = contract.MINIMUM_RECALL) -> DataFrame:
     """Train, evaluate, record and gate a candidate; promote it when it passes.
 
-    Invalid and unlabelled landed rows are quarantined (``strict`` aborts
-    instead).  The model row (coefficients, statistics, metrics, lineage) is
-    appended to ``<registry>/risk_models`` before the gate; a promotion row
-    is appended to ``<registry>/model_promotions`` only when the gate passes
-    and no critical drift is reported.  A failed gate fails the run after the
-    model is recorded.
+    Invalid and unlabelled landed rows go to ``<registry>/quarantine/<version>``
+    with their error; ``strict`` then aborts if there are any.  ``registry`` is
+    a folder of tables that the scoring jobs can load from, by default a new
+    run folder.  The model's artifact and its row (coefficients, statistics,
+    metrics, lineage, checksum) are appended to ``artifact_files`` and
+    ``risk_models`` before the gate.  The model is promoted only when the gate
+    passes and no critical drift is reported.  A failed gate fails the run
+    after the model is recorded.
     """
     TR.check_test_ratio(test_ratio)
     registry = registry or storage.run_folder(spark, "registry")
-    matrix = labelled_matrix(spark, data_dir, strict=strict)
-    split = TR.train_test_split(matrix, seed=seed, test_ratio=test_ratio).persist()
+    now = datetime.now(timezone.utc)
+    version = now.strftime("%Y%m%d%H%M%S%f")
+    valid, folder = split_and_quarantine(spark, data_dir, require_labels=True, output=f"{registry}/quarantine/{version}")
+    if strict:
+        bad = spark.read.parquet(f"{folder}/rows").filter(F.col("outcome") == "rejected").count()
+        if bad:
+            raise ValueError(f"{bad} landed rows are invalid or unlabelled")
+    matrix = FO.feature_matrix(valid, keep=("source_file", "line_no"))
+    split = storage.stored(TR.train_test_split(matrix, seed=seed, test_ratio=test_ratio), "training_split")
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     fit = TR.fit_logistic(train)
@@ -132,27 +137,30 @@ def train_and_register(spark: SparkSession, data_dir: str, registry: str | None
     metrics = L.classification_metrics(scored, threshold=threshold, tie_order=IDENTITY).first().asDict()
     counts = split.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in counts}
-    now = datetime.now(timezone.utc)
-    version = now.strftime("%Y%m%d%H%M%S") + f"{now.microsecond:06d}"
     fingerprint = ST.dataset_fingerprint(read_table(spark, data_dir, "raw_transactions")).first()["fingerprint"]
-    passed = metrics["roc_auc"] >= contract.MINIMUM_ROC_AUC and metrics["recall"] >= contract.MINIMUM_RECALL
+    passed = metrics["roc_auc"] >= minimum_roc_auc and metrics["recall"] >= minimum_recall
     metric_map = {k: float(v) for k, v in metrics.items()}
+    model = R.Model(model_name, version, list(map(float, fit.weights)), list(map(float, fit.mean)),
+                    list(map(float, fit.scale)), float(fit.bias))
+    content = R.artifact_content(model, contract.FEATURE_SCHEMA_VERSION, contract.FEATURE_NAMES)
+    path = f"artifacts/{model_name}/{version}.json"
+    append_table(spark.createDataFrame([(path, now, len(content), content)],
+                                       "path string, modification_time timestamp, length bigint, content binary"),
+                 registry, "artifact_files")
     model_row = spark.createDataFrame([(
         model_name, version, now, contract.FEATURE_SCHEMA_VERSION, sizes.get("train", 0), fingerprint, metric_map,
-        list(fit.weights), list(fit.mean), list(fit.scale), fit.bias, f"{registry}/artifacts/{version}", None,
+        model.weights, model.mean, model.scale, model.bias, path, hashlib.sha256(content).hexdigest(),
     )], "model_name string, model_version string, registered_at timestamp, feature_schema_version string, "
        "training_rows bigint, data_sha256 string, metrics map<string,double>, weights array<double>, "
        "mean array<double>, scale array<double>, bias double, artifact_path string, artifact_sha256 string")
-    model_row.write.mode("append").parquet(f"{registry}/risk_models")
+    append_table(model_row, registry, "risk_models")
     blocked = drift_status == "critical"
     promoted = bool(promote and passed and not blocked)
     if promoted:
-        spark.createDataFrame([(model_name, version, float(threshold), now)],
-                              "model_name string, model_version string, threshold double, promoted_at timestamp") \
-            .write.mode("append").parquet(f"{registry}/model_promotions")
+        promote_version(spark, registry, version, threshold)
     if promote and not passed:
         gate = R.gate_columns(spark.createDataFrame([(metrics["roc_auc"], metrics["recall"])], "roc_auc double, recall double"),
-                              minimum_roc_auc=contract.MINIMUM_ROC_AUC, minimum_recall=contract.MINIMUM_RECALL)
+                              minimum_roc_auc=minimum_roc_auc, minimum_recall=minimum_recall)
         raise QualityGateError(gate.first()["message"])
     return spark.createDataFrame([(
         model_name, version, contract.FEATURE_SCHEMA_VERSION, sizes.get("train", 0), sizes.get("test", 0),

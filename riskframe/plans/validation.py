@@ -42,14 +42,15 @@ def domain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged(spark, data_dir).select("source_file", "line_no", "transaction_id", "valid", "error")
 
 
-def split_and_quarantine(spark: SparkSession, data_dir: str, *, require_labels: bool = False) -> tuple[DataFrame, str]:
+def split_and_quarantine(spark: SparkSession, data_dir: str, *, require_labels: bool = False,
+                         output: str | None = None) -> tuple[DataFrame, str]:
     """Judge every landed row once and write it to a valid or a quarantine output.
 
     The rows are written in one pass, partitioned by outcome; the valid part is
     read back, so later steps do not judge the input again.  With
     ``require_labels`` valid rows without a label go to quarantine with the
     summary message 'N rows are missing is_fraud'.  Returns the valid rows and
-    the run folder.
+    the folder written to: ``output``, or a new run folder.
     """
     rows = judged(spark, data_dir, keep_raw=True)
     unlabelled = F.col("valid") & F.col("is_fraud").isNull()
@@ -57,7 +58,7 @@ def split_and_quarantine(spark: SparkSession, data_dir: str, *, require_labels:
     error = F.col("error")
     if require_labels:
         error = F.when(unlabelled, F.lit("is_fraud is required")).otherwise(error)
-    folder = storage.run_folder(spark, "split_valid_rejected")
+    folder = output or storage.run_folder(spark, "split_valid_rejected")
     out = rows.select(
         *contract.TRANSACTION_FIELDS, "source_file", "line_no",
         F.col(validation.RAW_STRUCT), error.alias("error"), outcome.alias("outcome"),

@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def append_table(df: DataFrame, data_dir: str, name: str) -> None:
+    """Append rows to table ``name`` in ``data_dir``, which is created if missing.
+
+    A table stored as a single file cannot be appended to.
+    """
+    df.write.mode("append").parquet(table_path(data_dir, name))
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, so formatted times and dates are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
