@@ -78,7 +78,7 @@ def edges_from_counts(counted: DataFrame, *, by: Sequence[str] = (), bins: int =
     wanted = checkpointed(targets.groupBy(*keys).agg(
         F.array_distinct(F.flatten(F.collect_list(F.array("lo", "hi")))).alias("ranks")))
     ranked = running_before(counted, by=keys, order=["value"], values={"_cnt": F.col("cnt")})
-    hits = ranked.join(broadcast_if_small(wanted), keys, "inner").select(
+    hits = ranked.join(wanted, keys, "inner").select(
         *keys, "value",
         F.explode(F.filter("ranks", lambda r: (r >= F.col("_cnt_before")) & (r < F.col("_cnt_before") + F.col("_cnt")))).alias("rank"),
     )
@@ -205,13 +205,12 @@ def binned_counts(counts: DataFrame, edges: DataFrame, *, by: Sequence[str] = ()
 
     ``edge_by`` names the grouping of the edges (default ``by``).  Edges hold
     at most bins + 1 values per feature and group, but the number of groups
-    comes from the data, so they are broadcast only after a row count shows
-    them small (``broadcast_if_small``).
+    comes from the data, so adaptive execution chooses how to join them.
     """
     edge_by = list(by if edge_by is None else edge_by)
     edge_keys = [*edge_by, "feature", "position"]
     inner = bin_grid(edges, by=edge_by).select(*edge_keys, "inner").dropDuplicates(edge_keys)
-    joined = counts.filter(F.col("value").isNotNull()).join(broadcast_if_small(inner), edge_keys, "inner")
+    joined = counts.filter(F.col("value").isNotNull()).join(inner, edge_keys, "inner")
     binned = joined.withColumn("bin", F.size(F.filter("inner", lambda e: e <= F.col("value"))))
     return binned.groupBy(*by, "window", "feature", "position", "bin").agg(F.sum("cnt").alias("cnt"))
 
@@ -240,19 +239,6 @@ def shares_from_counts(counts: DataFrame, edges: DataFrame, *, by: Sequence[str]
     )
 
 
-BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to a shuffle.
-
-    Used for tables whose size comes from the data (edges per group), and
-    only on tables that are already materialized, so the count is cheap.
-    """
-    limit = BROADCAST_ROWS if max_rows is None else max_rows
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize a small intermediate table that several steps reuse."""
     shared_root(df.sparkSession)

@@ -93,6 +93,11 @@ def constraint_audit(events: DataFrame, decisions: DataFrame) -> DataFrame:
         audit(decisions, "model_decisions", "request_id", decision_check_rules()))
 
 
+def storable() -> Column:
+    """Whether an amount, rounded to cents, is positive and fits the stored decimal."""
+    return (F.round("amount", 2) > 0) & (F.round("amount", 2) < 1e16)
+
+
 def conform_events(valid: DataFrame, *, secret: str, as_of: datetime, created_at: Column | None = None,
                    order: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Shape valid typed transactions into the stored events schema.

@@ -117,13 +117,16 @@ def report_rows(drift: DataFrame, *, by: tuple[str, ...] = ()) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str, warn: float = contract.PSI_WARNING,
                  critical: float = contract.PSI_CRITICAL, reference: tuple = REFERENCE_WINDOW,
-                 current: tuple = CURRENT_WINDOW) -> DataFrame:
-    """Drift report of stored events; also written as one nested JSON document."""
+                 current: tuple = CURRENT_WINDOW, output: str | None = None) -> DataFrame:
+    """Drift report of stored events; also written as one nested JSON document.
+
+    ``output`` is a new folder to write to, by default a run folder.
+    """
     drift = D.drift_between(stored_rows(spark, data_dir, reference, current), _tag(reference, current), warn=warn, critical=critical)
     rows = report_rows(drift).select(
         "feature", F.col("position").cast("int"), "psi", "status", "reference_rows", "current_rows", "overall_status",
     ).orderBy("position")
-    folder = storage.run_folder(spark, "drift_report")
+    folder = output or storage.run_folder(spark, "drift_report")
     rows.write.parquet(f"{folder}/rows")
     written = spark.read.parquet(f"{folder}/rows").orderBy("position")
     write_report(written, f"{folder}/report")
@@ -240,13 +243,15 @@ def categorical_drift(spark: SparkSession, data_dir: str, warn: float = contract
 
 def drift_monitor(spark: SparkSession, data_dir: str, warn: float = contract.PSI_WARNING,
                   critical: float = contract.PSI_CRITICAL, reference: tuple = REFERENCE_WINDOW,
-                  current: tuple = CURRENT_WINDOW, strict: bool = False, fail_on_critical: bool = False) -> DataFrame:
+                  current: tuple = CURRENT_WINDOW, strict: bool = False, fail_on_critical: bool = False,
+                  output: str | None = None) -> DataFrame:
     """Drift of landed transactions between two windows of parsed event time.
 
     Rows invalid per the contract are excluded and counted in the written
     report (``strict`` fails instead).  The nested report is written as JSON
     with a ``failed`` flag set when the overall status is critical;
-    ``fail_on_critical`` also raises in that case.
+    ``fail_on_critical`` also raises in that case.  ``output`` is a new folder
+    to write to, by default a run folder.
     """
     D.check_thresholds(warn, critical)
     rows = judged(spark, data_dir)
@@ -262,7 +267,7 @@ def drift_monitor(spark: SparkSession, data_dir: str, warn: float = contract.PSI
     out = report_rows(drift).select(
         "feature", "psi", "status", "reference_rows", "current_rows", "overall_status", "position",
     ).orderBy("position").drop("position")
-    folder = storage.run_folder(spark, "drift_monitor")
+    folder = output or storage.run_folder(spark, "drift_monitor")
     out.write.parquet(f"{folder}/rows")
     out = spark.read.parquet(f"{folder}/rows")
     write_report(out, f"{folder}/report")

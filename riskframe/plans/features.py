@@ -49,15 +49,16 @@ def serialize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.serialize_transactions(valid_transactions(spark, data_dir))
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write valid landed transactions as CSV with a header; report rows and files written.
 
     Rows are counted by an observation on the write itself, so the data is
-    computed once.
+    computed once.  They go to the new folder ``<output>/transactions``; by
+    default ``output`` is a run folder.
     """
     from pyspark.sql import Observation
 
-    folder = storage.run_folder(spark, "csv_sink")
+    folder = output or storage.run_folder(spark, "csv_sink")
     rendered = FO.csv_columns(valid_transactions(spark, data_dir))
     observed = Observation("csv_sink")
     write_transaction_csv(rendered.observe(observed, F.count(F.lit(1)).alias("rows")), f"{folder}/transactions")
@@ -87,15 +88,18 @@ def stored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.stored_features(events)
 
 
-def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the versioned feature table of all stored events, partitioned by event date.
 
     The feature version is written with the table (a ``_feature_schema``
     marker file) and in every row; the written table is read back and returned.
+    Rows are gathered by date before the write, with large days in several
+    parts, so the number of files follows the data.  ``output`` is a new folder
+    to write to, by default a run folder.
     """
-    folder = storage.run_folder(spark, "feature_backfill")
+    folder = output or storage.run_folder(spark, "feature_backfill")
     rows = stored_feature_rows(spark, data_dir).drop("event_time")
-    rows.write.partitionBy("event_date").parquet(f"{folder}/features")
+    rows.hint("rebalance", F.col("event_date")).write.partitionBy("event_date").parquet(f"{folder}/features")
     spark.createDataFrame([(contract.FEATURE_SCHEMA_VERSION, list(contract.FEATURE_NAMES))],
                           "feature_schema_version string, features array<string>") \
         .coalesce(1).write.json(f"{folder}/_feature_schema")

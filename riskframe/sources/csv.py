@@ -29,22 +29,32 @@ def landed_text(df: DataFrame) -> DataFrame:
     return df.select(*fields, *position)
 
 
-def read_transaction_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_transaction_csv(spark: SparkSession, path: str, *, multi_line: bool = False, max_columns: int = 64) -> DataFrame:
     """Read landed CSV files by header name as text, tagging each row with its file.
 
+    Each file has a header of its own, so files may order their columns
+    differently or have other columns as well, up to ``max_columns``.  A row
+    that holds the field name ``transaction_id`` in that column is a header.
+    With ``multi_line`` quoted fields may contain line breaks, but then a
+    file is read by one task, however large.
+
     CSV readers do not report line numbers, so ``line_no`` is null here;
     landed tables that carry a line number keep it through ``landed_text``.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
+    names = [f"_c{k}" for k in range(max_columns)]
+    cells = (
+        spark.read.schema(", ".join(f"{n} string" for n in names))
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
         .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+        .select(F.col("_metadata.file_path").alias("source_file"), F.array(*names).alias("cells"))
     )
-    return landed_text(raw)
+    is_header = F.coalesce(F.array_contains(F.filter("cells", lambda c: c.isNotNull()), "transaction_id"), F.lit(False))
+    headers = cells.filter(is_header).groupBy("source_file").agg(F.first("cells").alias("header"))
+    rows = cells.filter(~is_header).join(headers, "source_file")
+    fields = [F.get("cells", (F.array_position("header", n) - 1).cast("int")).alias(n) for n in contract.TRANSACTION_FIELDS]
+    return landed_text(rows.select("source_file", *fields))
 
 
 def write_transaction_csv(rendered: DataFrame, path: str) -> None:

@@ -56,3 +56,30 @@ def test_csv_round_trip(spark, small, tmp_path):
     assert back.count() == valid.count()
     assert back.select(*cols).exceptAll(valid.select(*cols)).count() == 0
     assert valid.select(*cols).exceptAll(back.select(*cols)).count() == 0
+
+
+def test_csv_files_with_different_column_orders(spark, tmp_path):
+    from riskframe.sources.csv import read_transaction_csv
+
+    # Rows made up for the test.
+    (tmp_path / "a.csv").write_text('transaction_id,amount,country\nt1,1.50,DE\nt2,,"F""R"\n')
+    (tmp_path / "b.csv").write_text("note,country,transaction_id,amount\nx,US,t3,2\n")
+    rows = read_transaction_csv(spark, str(tmp_path)).select("transaction_id", "amount", "country", "currency", F.element_at(F.split("source_file", "/"), -1))
+    assert sorted(map(tuple, rows.collect())) == [("t1", "1.50", "DE", "", "a.csv"), ("t2", "", 'F"R', "", "a.csv"), ("t3", "2", "US", "", "b.csv")]
+
+
+def test_amounts_under_half_a_cent_are_set_apart(spark, small, tmp_path):
+    from datetime import datetime, timezone
+
+    from riskframe.plans import privacy
+    from riskframe.sources.tables import read_table
+
+    landed = read_table(spark, small, "raw_transactions")
+    one = validation.judged(spark, small).filter("valid").select("source_file", "line_no").first()
+    changed = landed.withColumn("amount", F.when((F.col("source_file") == one[0]) & (F.col("line_no") == one[1]), "0.004").otherwise(F.col("amount")))
+    changed.write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    read_table(spark, small, "model_decisions").write.parquet(str(tmp_path / "model_decisions.parquet"))
+    # The secret is made up for the test.
+    stored = privacy.conform_tables(spark, str(tmp_path), "test secret", datetime(2026, 4, 1, tzinfo=timezone.utc), output=str(tmp_path / "out"))
+    assert stored.filter("amount <= 0").count() == 0
+    assert spark.read.parquet(str(tmp_path / "out" / "rejected_amounts")).count() == 1

@@ -146,11 +146,17 @@ def test_approximate_edges_keep_the_stated_rank_error(spark):
     assert edges[0] == exact[0] == float("-inf") and edges[-1] == exact[-1] == float("inf")
 
 
-def test_shuffle_join_fallback_gives_the_same_psi(spark, monkeypatch):
+def test_psi_is_the_same_without_broadcast_joins(spark):
     rnd = np.random.default_rng(21)
     rows = [("reference" if i < 400 else "current", [float(x) for x in rnd.normal(size=26)]) for i in range(700)]
     df = spark.createDataFrame(rows, "w string, features array<double>")
     broadcast = {r["feature"]: r["psi"] for r in drift.drift_between(df, F.col("w")).collect()}
-    monkeypatch.setattr(drift, "BROADCAST_ROWS", 0)
-    shuffled = {r["feature"]: r["psi"] for r in drift.drift_between(df, F.col("w")).collect()}
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for setting in settings:
+        spark.conf.set(setting, -1)
+    try:
+        shuffled = {r["feature"]: r["psi"] for r in drift.drift_between(df, F.col("w")).collect()}
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
     assert broadcast == pytest.approx(shuffled, rel=1e-12)
