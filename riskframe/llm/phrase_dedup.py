@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from riskframe.llm.common import id_and_text, slices
+from riskframe.llm.near_dedup import GOLDEN
 from riskframe.llm.recurrence import Symbols, Zone, keyed, merged, recurring_spans, without
 
 
@@ -26,6 +27,14 @@ def word_codes(text: str) -> bytes:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, text.encode().split()), "<u8").tobytes()
 
 
+def phrase_hashes(codes: np.ndarray, words: int) -> np.ndarray:
+    """A polynomial hash, modulo 2 to the power of 64, of each run of so many words."""
+    powers = np.cumprod(np.full(len(codes), GOLDEN))
+    inverses = np.cumprod(np.full(len(codes), pow(int(GOLDEN), -1, 2**64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers)])
+    return (sums[words:] - sums[:-words]) * inverses[: len(codes) - words + 1]
+
+
 def recurring_phrases(zones: list[Zone], words: int) -> list[tuple[int, int, int]]:
     """``(text_key, start, end)`` for every place of a phrase of so many words that occurs twice or more in the zones."""
     if not zones:
@@ -38,7 +47,11 @@ def recurring_phrases(zones: list[Zone], words: int) -> list[tuple[int, int, int
     for zone in zones:
         texts.append(stream[at : at + len(zone.content) // 8])
         at += len(zone.content) // 8
-    seen = Counter(text[k : k + words] for text in texts for k in range(len(text) - words + 1))
+    # Only phrases whose hash occurs twice can recur; those are compared in full.
+    ends = np.cumsum([len(text) for text in texts])
+    inside = np.concatenate([np.arange(end - len(text), end - words + 1) for text, end in zip(texts, ends)])
+    _, which, times = np.unique(phrase_hashes(codes, words)[inside], return_inverse=True, return_counts=True)
+    seen = Counter(stream[k : k + words] for k in inside[times[which] > 1].tolist())
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for phrase, times in seen.items():
         if times > 1:
