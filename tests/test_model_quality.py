@@ -52,6 +52,6 @@ def test_train_and_register_passes_the_gate(spark, small, tmp_path):
     assert row["passed"] and row["promoted"]
     assert row["training_rows"] + row["test_rows"] == training.labelled_matrix(spark, small).count()
     models = spark.read.parquet(str(tmp_path / "registry" / "risk_models.parquet"))
-    promotions = spark.read.parquet(str(tmp_path / "registry" / "model_promotions"))
+    promotions = spark.read.parquet(str(tmp_path / "registry" / "model_promotions.parquet"))
     assert models.count() == 1 and promotions.count() == 1
     assert len(models.first()["weights"]) == 26
