@@ -14,6 +14,8 @@ as it has members.  Nodes that are connected by then need no further
 comparison.  Nodes that still share a bucket with another component are mostly
 different texts around a common passage; they are compared where they share
 one of their rare shingles, so common passages don't bring all texts together.
+Texts that consist of common shingles but for a small part, such as heavily
+edited copies of one page, are compared with all others of their kind, block by block.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from riskframe.llm.common import as_table, id_and_text, slices
 from riskframe.llm.components import connected_components
+from riskframe.operators.ranking import running_before
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 NODE_TYPES = pa.schema([("doc_id", pa.int64()), ("print", pa.binary()), ("bands", pa.list_(pa.int64()))])
@@ -131,14 +134,16 @@ def _occurrences(text: str, words: int) -> np.ndarray:
     return mix(np.repeat(found, counts) + number.astype(np.uint64) * GOLDEN)
 
 
-def _sharing_rare_shingles(nodes: DataFrame, least: float, words: int) -> DataFrame:
-    """All pairs ``high, low`` of ``node, component, text`` rows that may be similar enough, of different components.
+def _sharing_rare_shingles(nodes: DataFrame, least: float, words: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``high, low`` of ``node, component, text`` rows that may be similar enough, of different components.
 
     Similar texts share the part ``least`` of each one's shingles.  So in any
     common order of shingles they share one of the first part 1 - ``least``.
     Shingles of more than 20 nodes and a thousandth of all come last in that
     order and bring no texts together; there are at most a thousand times as
-    many as in a mean text.
+    many as in a mean text.  Two similar texts can be missing from the pairs
+    only if the first part of both reaches into these common shingles.  Such
+    ``node, component`` rows are returned as well.
     """
 
     def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,17 +156,76 @@ def _sharing_rare_shingles(nodes: DataFrame, least: float, words: int) -> DataFr
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            kept = []
+            kept, crowded = [], []
             for text in batch.column(2).to_pylist():
                 found = _occurrences(text, words)
                 rare = np.sort(found[frequent[np.searchsorted(frequent[:-1], found)] != found]) if len(frequent) else np.sort(found)
-                kept.append(rare[: len(found) - int(np.ceil(least * len(found) - 1e-9)) + 1])
-            rows = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
-            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(rows)) for k in (0, 1)), pa.array(np.concatenate(kept).view(np.int64))], ["node", "component", "shingle"])
+                part = len(found) - int(np.ceil(least * len(found) - 1e-9)) + 1
+                kept.append(rare[:part])
+                crowded.append(len(rare) < part)
+            rows = np.concatenate([np.repeat(np.arange(len(kept)), [len(k) for k in kept]), np.flatnonzero(crowded)])
+            shingle = pa.concat_arrays([pa.array(np.concatenate(kept).view(np.int64)), pa.nulls(sum(crowded), pa.int64())])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(rows)) for k in (0, 1)), shingle], ["node", "component", "shingle"])
 
     rare = as_table(nodes.select("node", "component", "text").mapInArrow(first, "node long, component long, shingle long"), "near_dedup")
     met = rare.join(rare.toDF("other", "other_component", "shingle"), "shingle").where("node > other and component <> other_component")
-    return met.select(F.col("node").alias("high"), F.col("other").alias("low")).distinct()
+    return met.select(F.col("node").alias("high"), F.col("other").alias("low")).distinct(), rare.where("shingle is null").select("node", "component")
+
+
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many elements each set on the left shares with each on the right."""
+    sets = left + right
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = count[column] > 1
+    owner, column = owner[several], (np.cumsum(count > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[part], column[part] - start] = 1
+        shared += held[: len(left)] @ held[len(left) :].T
+    return shared
+
+
+def _links_among(crowded: DataFrame, shared: DataFrame, texts: DataFrame, least: float, words: int, block: int = 1 << 21) -> DataFrame:
+    """Links ``high, low`` between the components of all similar ``node, component`` rows whose components meet in a bucket.
+
+    Components that meet, directly or through others, are a family.  The rows
+    are cut into blocks of about ``block`` characters, in the order of families
+    and components, and each task compares two blocks.  Blocks without a family
+    in common, or within one component, aren't compared.  A row counts 2,000
+    characters more than its text has, which bounds the rows of a block.
+    """
+    met = shared.join(crowded, "node").select("band", "component").distinct()
+    first = met.groupBy("band").agg(F.min("component").alias("low"))
+    families = as_table(connected_components(met.join(first, "band").where("component > low").select(F.col("component").alias("high"), "low")).toDF("component", "family"), "near_dedup")
+    families = families.unionByName(families.select(F.col("family").alias("component"), "family").distinct())
+    sized = crowded.join(families, "component").join(texts, F.col("doc_id") == F.col("node")).select("family", "component", "node", F.length("text").alias("length"))
+    placed = running_before(sized, by=[], order=["family", "component", "node"], values={"size": F.col("length") + 2000})
+    blocks = as_table(placed.select("family", "component", "node", F.floor(F.col("size_before") / block).alias("block")), "near_dedup")
+    ends = [f(c).alias(f"{n}_{c}") for c in ("family", "component") for n, f in (("first", F.min), ("last", F.max))]
+    spans = as_table(blocks.groupBy("block").agg(*ends), "near_dedup")
+    a, b = spans.alias("a"), spans.alias("b")
+    one = "a.first_component = a.last_component and b.first_component = b.last_component and a.first_component = b.first_component"
+    tasks = a.join(b, F.expr(f"a.block <= b.block and b.first_family <= a.last_family and not ({one})")).select(F.col("a.block").alias("i"), F.col("b.block").alias("j"))
+    held = blocks.join(texts, F.col("doc_id") == F.col("node")).select("block", "component", "text")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        i, j, block, component = (rows.column(k).to_numpy() for k in range(4))
+        found = [_occurrences(t, words) for t in rows.column(4).to_pylist()]
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        common = _shared_counts([found[k] for k in left], [found[k] for k in right])
+        size = np.array([len(f) for f in found])
+        alike = common / np.maximum(size[left][:, None] + size[right] - common, 1) >= least
+        x, y = np.nonzero(alike & (component[left][:, None] != component[right]))
+        ends = np.unique(np.sort(np.stack([component[left[x]], component[right[y]]], 1), axis=1), axis=0)
+        return pa.table({"high": ends[:, 1], "low": ends[:, 0]})
+
+    sent = tasks.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")).join(held, "block").select("i", "j", "block", "component", "text")
+    return sent.groupBy("i", "j").applyInArrow(compare, "high long, low long").distinct()
 
 
 def near_duplicates(
@@ -174,9 +238,7 @@ def near_duplicates(
     for the rows with that id.  Texts whose multisets of ``words``-word
     shingles have a weighted Jaccard similarity of ``least`` or more are
     linked, directly or through others.  At 0.8 the bands miss a direct link with
-    a probability of 3 in 100,000, less above.  In a large family of edited
-    copies, two texts that are both unlike its most central one are linked only
-    if they share a rare shingle.  Null and empty texts are copies
+    a probability of 3 in 100,000, less above.  Null and empty texts are copies
     of each other.  Rows that share an id count as one document; rows without
     an id join no group and are kept.
     """
@@ -209,8 +271,8 @@ def near_duplicates(
     mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
     rest = placed.join(mixed, "band").groupBy("node").agg(F.min("component").alias("component"))
     left = as_table(texts.join(rest, F.col("doc_id") == F.col("node")).select("node", "component", "text"), "near_dedup")
-    across = _sharing_rare_shingles(left, least, words).join(pairs, ["high", "low"], "left_anti")
-    more = _verified(across, texts, least, words)
+    across, crowded = _sharing_rare_shingles(left, least, words)
+    more = _verified(across.join(pairs, ["high", "low"], "left_anti"), texts, least, words).unionByName(_links_among(crowded, shared, texts, least, words))
 
     copied = known.join(nodes, "print").where("doc_id > node").select(F.col("doc_id").alias("high"), F.col("node").alias("low"))
     groups = connected_components(links.unionByName(more).unionByName(copied))

@@ -77,6 +77,25 @@ def test_a_large_family_of_edited_copies_is_one_group(spark):
     assert got == {k: 0 if k < 1000 else k for k, _ in family + others}
 
 
+def test_copies_around_the_least_similarity_are_all_compared(spark):
+    pick, base = random.Random(9), prose(300, 22).split()
+    family = []
+    for k in range(160):
+        copy = list(base)
+        for at in pick.sample(range(300), pick.randrange(3, 7)):
+            copy[at] = f"edit{k}x{at}"
+        family.append((k, " ".join(copy)))
+    group = list(range(160))
+    for i, a in family:
+        for j, b in family[:i]:
+            if group[i] != group[j] and similarity(a, b) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < 155
+    got = {r.doc_id: r.group_id for r in near_duplicates(spark.createDataFrame(family, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(group))
+
+
 def _left(items: list, length: int) -> list[tuple[int, list]]:
     """For each sequence how much a window that occurs twice covers, and the rest."""
     seen = Counter(tuple(x[k : k + length]) for x in items for k in range(len(x) - length + 1))
