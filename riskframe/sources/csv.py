@@ -29,30 +29,45 @@ def landed_text(df: DataFrame) -> DataFrame:
     return df.select(*fields, *position)
 
 
-def read_transaction_csv(spark: SparkSession, path: str, *, multi_line: bool = False, max_columns: int = 64) -> DataFrame:
+def _header_lines(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """``source_file, line``: the first line of each file that isn't blank, with any line breaks in its quoted fields."""
+    lines = spark.read.text(path, wholetext=multi_line).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.regexp_extract("value", r'^\uFEFF?\s*+((?:[^"\r\n]++|"[^"]*+(?:"|$))*+)', 1).alias("line"),
+    )
+    return lines.filter("line <> ''").groupBy("source_file").agg(F.min_by("line", "place").alias("line"))
+
+
+def read_transaction_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """Read landed CSV files by header name as text, tagging each row with its file.
 
-    Each file has a header of its own, so files may order their columns
-    differently or have other columns as well, up to ``max_columns``.  A row
-    that holds the field name ``transaction_id`` in that column is a header.
+    The first line of each file is its header, whatever it holds, so files may
+    order their columns differently or have other columns as well.  Fields that
+    a header doesn't name are empty text in all rows of its file.
     With ``multi_line`` quoted fields may contain line breaks, but then a
     file is read by one task, however large.
 
     CSV readers do not report line numbers, so ``line_no`` is null here;
     landed tables that carry a line number keep it through ``landed_text``.
     """
-    names = [f"_c{k}" for k in range(max_columns)]
+    lines = [tuple(r) for r in _header_lines(spark, path, multi_line).collect()]
+    width = max((line.count(",") for _, line in lines), default=0) + 1
+    names = [f"_c{k}" for k in range(width)]
+    schema = ", ".join(f"{n} string" for n in names)
+    options = {"escape": '"', "maxColumns": str(max(width, 20480))}
+    parsed = spark.createDataFrame(lines, "source_file string, line string").select("source_file", F.from_csv("line", schema, options).alias("row"))
+    headers = parsed.select("source_file", F.array(*(F.col("row")[n] for n in names)).alias("header"))
     cells = (
-        spark.read.schema(", ".join(f"{n} string" for n in names))
-        .option("escape", '"')
+        spark.read.schema(schema)
+        .options(**options)
+        .option("header", True)
         .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
         .csv(path)
         .select(F.col("_metadata.file_path").alias("source_file"), F.array(*names).alias("cells"))
     )
-    is_header = F.coalesce(F.array_contains(F.filter("cells", lambda c: c.isNotNull()), "transaction_id"), F.lit(False))
-    headers = cells.filter(is_header).groupBy("source_file").agg(F.first("cells").alias("header"))
-    rows = cells.filter(~is_header).join(headers, "source_file")
+    rows = cells.join(headers, "source_file")
     fields = [F.get("cells", (F.array_position("header", n) - 1).cast("int")).alias(n) for n in contract.TRANSACTION_FIELDS]
     return landed_text(rows.select("source_file", *fields))
 

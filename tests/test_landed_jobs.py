@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.plans import validation
@@ -68,6 +69,18 @@ def test_csv_files_with_different_column_orders(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [("t1", "1.50", "DE", "", "a.csv"), ("t2", "", 'F"R', "", "a.csv"), ("t3", "2", "US", "", "b.csv")]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_csv_rows_stay_whatever_the_header_holds(spark, tmp_path, multi_line):
+    from riskframe.sources.csv import read_transaction_csv
+
+    # Rows made up for the test.
+    (tmp_path / "a.csv").write_text("id,amount,country\nt1,1.50,DE\nt2,2,FR\n")
+    (tmp_path / "b.csv").write_text(",".join([*(f"x{k}" for k in range(80)), "transaction_id", "amount"]) + "\n" + "," * 80 + "t3,3\n")
+    (tmp_path / "c.csv").write_text('\n"a ""note""",transaction_id\nx,transaction_id\ny,t4\n')
+    rows = read_transaction_csv(spark, str(tmp_path), multi_line=multi_line).select("transaction_id", "amount", "country")
+    assert sorted(map(tuple, rows.collect())) == [("", "1.50", "DE"), ("", "2", "FR"), ("t3", "3", ""), ("t4", "", ""), ("transaction_id", "", "")]
+
+
 def test_amounts_under_half_a_cent_are_set_apart(spark, small, tmp_path):
     from datetime import datetime, timezone
 
