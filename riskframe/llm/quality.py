@@ -66,11 +66,15 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """Counts over a whole text, as a struct; a null text counts as empty."""
+    """Counts over a whole text, as a struct; a null text counts as empty.
+
+    Lines keep the white space around them, also at both ends of the text.
+    """
+    whole = F.coalesce(text, F.lit(""))
 
     def of(trimmed: Column) -> Column:
         words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{SPACE}+"))
-        lines = F.filter(F.split(trimmed, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+        lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
         return _with(
             F.struct(words.alias("words"), lines.alias("lines")),
             lambda x: F.struct(
@@ -85,7 +89,7 @@ def measures(text: Column) -> Column:
             ),
         )
 
-    return _with(F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)), of)
+    return _with(F.btrim(whole, F.lit(BLANKS)), of)
 
 
 def votes(measured: Column) -> Column:
