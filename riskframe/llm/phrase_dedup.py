@@ -1,9 +1,11 @@
-"""Removes passages of words that recur, located by Aho-Corasick automata.
-
-Stretches of all documents that may hold a recurring passage are dealt into
-shards by content.  Each shard first confirms which phrases recur, compiles
-them into an automaton and streams its stretches through it, which locates
-every occurrence.
+"""Removes passages of words that recur, located by hashes and Aho-Corasick automata.
+
+Stretches that recur as a whole are found by their hashes.  Different stretches
+around the same words are dealt into shards by content, one of each kind.  Each
+shard first confirms which phrases recur, compiles them into an automaton and
+streams its stretches through it, which locates every occurrence in them.
+Where very many different stretches share their words, phrases are counted by
+hash instead.
 """
 
 from __future__ import annotations
