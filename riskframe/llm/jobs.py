@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskframe.llm.chunk_encoding import encode_documents
+from riskframe.llm.collocations import collocations
 from riskframe.llm.exact_dedup import exact_duplicates
+from riskframe.llm.languages import fit_languages, predict_languages
 from riskframe.llm.licenses import scan_licenses
 from riskframe.llm.near_dedup import near_duplicates
 from riskframe.llm.packing import pack_documents
@@ -130,3 +132,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("phrases", "notices").alias("labels"),
         F.coalesce(F.array_max(F.concat(F.col("phrases")["score"], F.col("notices")["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the languages of two thirds of the ids; the other third is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    predicted = predict_languages(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations(read_table(spark, data_dir, "documents"))
