@@ -5,17 +5,17 @@ length occurs.  The next relation is its merge-join with itself on the piece
 of text and adjacent positions; its phrases are counted, and only occurrences
 of frequent ones are joined again.
 
-A relation is stored in blocks, each with all occurrences in a run of whole
-documents in order of position.  Positions skip a number between pieces, so
-that neighbours always stand in one piece.  Blocks number their phrases, and
-only a block's different phrases, with their counts, are shuffled: a phrase
-adds at most one row for each block, however common it is.
+A relation is stored in blocks, each with the phrases that begin at each
+position in a run of whole documents, in order.  Between pieces lies a position
+without a phrase, so that neighbours always stand in one piece.  Blocks number
+their phrases, and only a block's different phrases, with their counts, are
+shuffled: a phrase adds at most one row for each block, however common it is.
+From two words on, a phrase is known by the two that it joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,57 +30,56 @@ FOLDED = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t", bytes(ran
 #: Stands between pieces; UTF-8 never holds this byte.
 END = b"\xff"
 
-RELATION = "block long, at binary, phrase binary, groups array<struct<id: int, lang: string, phrase: string, n: long>>"
-_ARROW = pa.schema([("block", pa.int64()), ("at", pa.binary()), ("phrase", pa.binary()), ("groups", pa.list_(pa.struct([("id", pa.int32()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])))])
+WORDS = "block long, phrases binary, groups array<struct<id: int, lang: string, phrase: string, n: int>>"
+LONGER = "block long, phrases binary, groups array<struct<id: int, head: long, tail: long, n: int>>"
 
 
-def _row(block: int, at: np.ndarray, phrase: np.ndarray, langs: list[str], phrases: list[str], n: np.ndarray) -> pa.RecordBatch:
-    """One block of a relation: where its occurrences stand, and the number, text and count of each phrase."""
-    parts = [pa.array(np.arange(len(phrases), dtype=np.int32)), pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(n.astype(np.int64))]
-    groups = pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), pa.StructArray.from_arrays(parts, names=["id", "lang", "phrase", "n"]))
-    columns = [pa.array([block], pa.int64()), pa.array([at.astype("<i4").tobytes()]), pa.array([phrase.astype("<i4").tobytes()]), groups.cast(_ARROW.field("groups").type)]
-    return pa.RecordBatch.from_arrays(columns, schema=_ARROW)
+def _row(block: int, phrases: np.ndarray, n: np.ndarray, **known: pa.Array) -> pa.RecordBatch:
+    """One block of a relation: the number of the phrase at each position, and what is known of each phrase."""
+    parts = {"id": pa.array(np.arange(len(n), dtype=np.int32)), **known, "n": pa.array(n.astype(np.int32))}
+    groups = pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), pa.StructArray.from_arrays(list(parts.values()), names=list(parts)))
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([phrases.astype("<i4").tobytes()]), groups], ["block", "phrases", "groups"])
 
 
 class _Numbers(dict):
     """Numbers the words of one language in a block as they appear."""
 
-    def __init__(self, lang: str, seen: list[tuple[str, bytes]]):
+    def __init__(self, lang: str, langs: list[str], words: list[str]):
         super().__init__({END: -1})
-        self.lang, self.seen = lang, seen
+        self.lang, self.langs, self.words = lang, langs, words
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.seen)
-        self.seen.append((self.lang, word))
+        self[word] = number = len(self.words)
+        self.langs.append(self.lang)
+        self.words.append(word.decode())
         return number
 
 
 def _word_relation(block_words: int):
     """Turns ``lang, text`` rows into blocks of word occurrences, each closed once it holds ``block_words``."""
 
-    def block(number: int, parts: list[np.ndarray], seen: list[tuple[str, bytes]]) -> pa.RecordBatch:
-        phrase = np.concatenate(parts)
-        at = np.flatnonzero(phrase >= 0)
-        phrase = phrase[at]
-        return _row(number, at, phrase, [lang for lang, _ in seen], [word.decode() for _, word in seen], np.bincount(phrase, minlength=len(seen)))
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        parts, seen, numbers, held = [], [], {}, 0
+        block = TaskContext.get().partitionId() << 32
+        parts, langs, seen, numbers, held = [], [], [], {}, 0
+
+        def row() -> pa.RecordBatch:
+            phrases = np.concatenate(parts)
+            return _row(block, phrases, np.bincount(phrases + 1, minlength=len(seen) + 1)[1:], lang=pa.array(langs, pa.string()), phrase=pa.array(seen, pa.string()))
+
         for batch in slices(batches):
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = text.encode().translate(FOLDED).replace(b"\n", b" \xff ").split()
                 words.append(END)
                 if lang not in numbers:
-                    numbers[lang] = _Numbers(lang, seen)
+                    numbers[lang] = _Numbers(lang, langs, seen)
                 parts.append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
                 held += len(words)
                 if held >= block_words:
-                    yield block(number, parts, seen)
-                    number += 1
-                    parts, seen, numbers, held = [], [], {}, 0
+                    yield row()
+                    block += 1
+                    parts, langs, seen, numbers, held = [], [], [], {}, 0
         if parts:
-            yield block(number, parts, seen)
+            yield row()
 
     return build
 
@@ -88,26 +87,22 @@ def _word_relation(block_words: int):
 def _longer_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge-join each block's frequent occurrences with themselves on adjacent positions."""
     for batch in slices(batches, 1):
-        row = batch.to_pydict()
-        kept = batch.column(3).flatten().flatten()
-        at, phrase = np.frombuffer(row["at"][0], "<i4"), np.frombuffer(row["phrase"][0], "<i4")
-        number = np.full(phrase.max(initial=0) + 1, -1)
-        number[kept[0].to_numpy()] = np.arange(len(kept[0]))
-        frequent = number[phrase] >= 0
-        at, phrase = at[frequent], number[phrase[frequent]]
-        first = np.flatnonzero(np.diff(at) == 1)
-        pairs, phrases, n = np.unique(phrase[first] * len(kept[0]) + phrase[first + 1], return_inverse=True, return_counts=True)
-        left, right = np.divmod(pairs, len(kept[0]))
-        langs, texts = kept[1].to_pylist(), kept[2].to_pylist()
-        last = [text.rsplit(" ", 1)[-1] for text in texts]
-        yield _row(row["block"][0], at[first], phrases, [langs[k] for k in left], [f"{texts[a]} {last[b]}" for a, b in zip(left, right)], n)
-
-
-def _semi_join(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each block with the numbers and texts of its frequent phrases."""
-    kept = relation.select("block", F.inline("groups")).join(frequent, ["lang", "phrase"], "left_semi")
-    kept = kept.groupBy("block").agg(F.collect_list(F.struct("id", "lang", "phrase")).alias("kept"))
-    return relation.select("block", "at", "phrase").join(kept, "block")
+        phrases = np.frombuffer(batch.column(1)[0].as_py(), "<i4")
+        ids, keys = (part.to_numpy() for part in batch.column(2).flatten().flatten())
+        place = np.full(max(phrases.max(initial=0), ids.max(initial=0)) + 2, -1)  # the last place is that of positions without a phrase
+        place[ids] = np.arange(len(ids))
+        frequent = place[phrases]
+        first = np.flatnonzero((frequent[:-1] >= 0) & (frequent[1:] >= 0))
+        pairs, numbers, n = np.unique(frequent[first] * len(ids) + frequent[first + 1], return_inverse=True, return_counts=True)
+        longer = np.full(len(phrases), -1, np.int32)
+        longer[first] = numbers
+        yield _row(batch.column(0)[0].as_py(), longer, n, head=pa.array(keys[pairs // len(ids)]), tail=pa.array(keys[pairs % len(ids)]))
+
+
+def _semi_join(relation: DataFrame, frequent: DataFrame, by: list[str]) -> DataFrame:
+    """Each block with its numbers of frequent phrases and their keys."""
+    kept = relation.select("block", F.inline("groups")).join(frequent.select("key", *by), by)
+    return relation.select("block", "phrases").join(kept.groupBy("block").agg(F.collect_list(F.struct("id", "key")).alias("kept")), "block")
 
 
 def _parts(phrase: str, first, size) -> F.Column:
@@ -120,7 +115,7 @@ def _exact(column: str) -> F.Column:
 
 
 def collocations(
-    docs: DataFrame, *, longest: int = 5, least: int = 100, absorbed: int = 100, top: int = 2000, block_words: int = 2_000_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, *, longest: int = 5, least: int = 100, absorbed: int = 100, top: int = 2000, block_words: int = 1_000_000, text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """The ``top`` phrases of each language by how far their words attract each other.
 
@@ -137,15 +132,24 @@ def collocations(
     texts hold no words; repeated rows count each time; no rows give no rows.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    relation = as_table(texts.mapInArrow(_word_relation(block_words), RELATION), "occurrences")
+    relation = as_table(texts.mapInArrow(_word_relation(block_words), WORDS), "occurrences")
     words = relation.select(F.inline("groups")).groupBy("lang").agg(F.sum("n").alias("n"))
-    counted = []
-    for size in range(1, longest + 1):
-        counts = relation.select(F.inline("groups")).groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-        counted.append(as_table(counts.withColumn("size", F.lit(size)), "phrases"))
-        if size < longest:
-            relation = as_table(_semi_join(relation, counted[-1]).mapInArrow(_longer_relation, RELATION), "occurrences")
-    every = reduce(DataFrame.unionByName, counted)
+
+    def frequent(*by: str) -> DataFrame:
+        return relation.select(F.inline("groups")).groupBy(*by).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+
+    key = F.monotonically_increasing_id().alias("key")
+    counted, by = as_table(frequent("lang", "phrase").select(key, "lang", "phrase", "a"), "phrases"), ["lang", "phrase"]
+    every = counted.withColumn("size", F.lit(1))
+    for size in range(2, longest + 1):
+        relation = as_table(_semi_join(relation, counted, by).mapInArrow(_longer_relation, LONGER), "occurrences")
+        by = ["head", "tail"]
+        heads = counted.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("begins"))
+        tails = counted.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("ends"))
+        phrase = F.concat_ws(" ", "begins", "ends").alias("phrase")
+        counted = as_table(frequent(*by).join(heads, "head").join(tails, "tail").select(key, *by, "lang", phrase, "a"), "phrases")
+        every = every.unionByName(counted.drop(*by).withColumn("size", F.lit(size)))
+    every = every.drop("key")
     candidates = every.where("size > 1")
 
     inside = candidates.withColumn("part", F.explode(F.expr("sequence(2, size)"))).where("part < size")
