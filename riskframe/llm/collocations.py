@@ -30,15 +30,19 @@ FOLDED = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t", bytes(ran
 #: Stands between pieces; UTF-8 never holds this byte.
 END = b"\xff"
 
-WORDS = "block long, phrases binary, groups array<struct<id: int, lang: string, phrase: string, n: int>>"
-LONGER = "block long, phrases binary, groups array<struct<id: int, head: long, tail: long, n: int>>"
+WORDS = "block long, phrases binary, size int, groups array<struct<lang: string, phrase: string, n: int>>"
+LONGER = "block long, phrases binary, size int, groups array<struct<head: long, tail: long, n: int>>"
+
+#: Up to so many frequent phrases are sent to every task; beyond that, they are joined by shuffling.
+SENT = 500_000
 
 
 def _row(block: int, phrases: np.ndarray, n: np.ndarray, **known: pa.Array) -> pa.RecordBatch:
-    """One block of a relation: the number of the phrase at each position, and what is known of each phrase."""
-    parts = {"id": pa.array(np.arange(len(n), dtype=np.int32)), **known, "n": pa.array(n.astype(np.int32))}
+    """One block of a relation: the number of the phrase at each position, compressed, and what is known of each phrase."""
+    parts = {**known, "n": pa.array(n.astype(np.int32))}
     groups = pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), pa.StructArray.from_arrays(list(parts.values()), names=list(parts)))
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([phrases.astype("<i4").tobytes()]), groups], ["block", "phrases", "groups"])
+    packed = pa.compress(phrases.astype("<i4").tobytes(), codec="zstd", asbytes=True)
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([packed]), pa.array([4 * len(phrases)], pa.int32()), groups], ["block", "phrases", "size", "groups"])
 
 
 class _Numbers(dict):
@@ -87,8 +91,8 @@ def _word_relation(block_words: int):
 def _longer_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge-join each block's frequent occurrences with themselves on adjacent positions."""
     for batch in slices(batches, 1):
-        phrases = np.frombuffer(batch.column(1)[0].as_py(), "<i4")
-        ids, keys = (part.to_numpy() for part in batch.column(2).flatten().flatten())
+        phrases = np.frombuffer(pa.decompress(batch.column(1)[0].as_py(), batch.column(2)[0].as_py(), codec="zstd"), "<i4")
+        ids, keys = (part.to_numpy() for part in batch.column(3).flatten().flatten())
         place = np.full(max(phrases.max(initial=0), ids.max(initial=0)) + 2, -1)  # the last place is that of positions without a phrase
         place[ids] = np.arange(len(ids))
         frequent = place[phrases]
@@ -101,8 +105,10 @@ def _longer_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _semi_join(relation: DataFrame, frequent: DataFrame, by: list[str]) -> DataFrame:
     """Each block with its numbers of frequent phrases and their keys."""
-    kept = relation.select("block", F.inline("groups")).join(frequent.select("key", *by), by)
-    return relation.select("block", "phrases").join(kept.groupBy("block").agg(F.collect_list(F.struct("id", "key")).alias("kept")), "block")
+    frequent = frequent.select("key", *by)
+    numbered = relation.select("block", F.posexplode("groups").alias("id", "group")).select("block", "id", *(F.col("group")[c].alias(c) for c in by))
+    kept = numbered.join(F.broadcast(frequent) if frequent.count() <= SENT else frequent, by)
+    return relation.select("block", "phrases", "size").join(kept.groupBy("block").agg(F.collect_list(F.struct("id", "key")).alias("kept")), "block")
 
 
 def _parts(phrase: str, first, size) -> F.Column:
