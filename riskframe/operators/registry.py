@@ -82,6 +82,37 @@ def champion_at(promotions: DataFrame, as_of: datetime, model_name: str | None =
     return row["c"]["model_name"], row["c"]["model_version"], float(row["c"]["threshold"])
 
 
+def rollback_target(promotions: DataFrame, models: DataFrame, files: DataFrame, *, as_of: datetime, model_version: str | None = None,
+                    threshold: float | None = None) -> tuple[str, str, str | None, str, float]:
+    """What a rollback at ``as_of`` changes: model name, current version, its artifact's status, restored version and threshold.
+
+    Without a ``model_version`` the restored one is the last promoted of the
+    model's other versions whose artifact is intact and that pass the quality
+    gate.  Its threshold is the given one, else that of its latest promotion,
+    else the default.
+    """
+    known = promotions.filter(F.col("promoted_at") <= F.lit(as_of))
+    same = known.groupBy("promoted_at").agg(F.count(F.lit(1)).alias("n")).filter((F.col("n") > 1) | (F.col("promoted_at") == F.lit(as_of))).first()
+    if same is not None:
+        raise ValueError(f"another promotion shares the time {same['promoted_at']}")
+    name, current, _ = champion_at(known, as_of)
+    audit = checksum_audit(models, files).filter(F.col("model_name") == name).select("model_version", "status").distinct()
+    status = audit.filter(F.col("model_version") == current).first()
+    latest = known.filter(F.col("model_name") == name).groupBy("model_version").agg(
+        F.max("promoted_at").alias("promoted_at"), F.max_by("threshold", "promoted_at").alias("threshold"))
+    intact = audit.filter("status = 'ok'").join(latest, "model_version", "left")
+    if model_version is not None:
+        found = intact.filter(F.col("model_version") == model_version).first()
+    else:
+        healthy = quality_gate(models).filter(F.col("passed") & (F.col("model_name") == name)).select("model_version")
+        others = intact.filter(F.col("promoted_at").isNotNull() & (F.col("model_version") != current)).join(healthy, "model_version", "left_semi")
+        found = others.orderBy(F.desc("promoted_at")).first()
+    if found is None:
+        raise ValueError(f"no intact version of {name} to go back to" + (f": {model_version}" if model_version else ""))
+    chosen = next(t for t in (threshold, found["threshold"], contract.DEFAULT_THRESHOLD) if t is not None)
+    return name, current, status and status["status"], found["model_version"], float(chosen)
+
+
 def checksum_audit(models: DataFrame, files: DataFrame) -> DataFrame:
     """Each registered artifact against its recorded SHA-256.
 

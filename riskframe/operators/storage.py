@@ -191,28 +191,54 @@ def conform_incoming(incoming: DataFrame, *, secret: str) -> DataFrame:
     )
 
 
-def merge_events(stored: DataFrame, incoming: DataFrame, *, secret: str) -> DataFrame:
-    """Upsert valid broker events into stored events, one row per transaction id.
-
-    A stored id keeps its stored row (the earliest created_at among copies),
-    except that a missing stored label takes the label of the latest incoming
-    delivery that has one.  An id only in the stream comes from its first
-    delivery (broker_time, partition, offset), with its label filled the same
-    way.  Both sides are reduced per id by ``min_by``/``max_by`` aggregates
-    before a single full outer join; replaying the same messages gives the
-    same result.
+_ROW = ("struct<customer_token: string, event_time: timestamp, amount: decimal(18,2), currency: string, merchant_category: string, country: string, "
+        "device_trust_score: double, account_age_days: int, is_new_device: boolean, velocity_1h: int, distance_km: double, chargeback_history: int, "
+        "label: smallint, created_at: timestamp>")
+_DELIVERY = "struct<broker_time: timestamp, partition: int, offset: bigint>"
+
+#: What merging needs to know of a transaction: its stored row, its first delivery, and the latest label delivered, each with its place in the order.
+STATE = {"stored": _ROW, "first": _ROW, "first_at": _DELIVERY, "late_label": "smallint", "late_at": _DELIVERY}
+
+
+def _states(rows: DataFrame, **known: Column) -> DataFrame:
+    return rows.select("transaction_id", *[known.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in STATE.items()])
+
+
+def _row() -> Column:
+    return F.struct(*[c for c in EVENT_COLUMNS if c != "transaction_id"])
+
+
+def stored_states(stored: DataFrame) -> DataFrame:
+    """Stored events as states, which ``combine_states`` merges."""
+    return _states(stored, stored=_row())
+
+
+def delivered_states(incoming: DataFrame, *, secret: str) -> DataFrame:
+    """Valid broker events as states, which ``combine_states`` merges."""
+    at = F.struct("broker_time", "partition", "offset")
+    return _states(conform_incoming(incoming, secret=secret), first=_row(), first_at=at, late_label=F.col("label"), late_at=F.when(F.col("label").isNotNull(), at))
+
+
+def combine_states(states: DataFrame) -> DataFrame:
+    """One state for each transaction id: its stored row (the earliest created), its first delivery and its latest label.
+
+    Combining in any order and grouping gives the same, so a stream can
+    combine micro-batch after micro-batch.
     """
-    fields = [c for c in EVENT_COLUMNS if c != "transaction_id"]
-    stored_first = stored.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*fields), F.struct("created_at", *fields)).alias("_s"))
-    conformed = conform_incoming(incoming, secret=secret)
-    order = F.struct("broker_time", "partition", "offset")
-    incoming_first = conformed.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*fields), order).alias("_i"),
-        F.max_by(F.col("label"), F.when(F.col("label").isNotNull(), order)).alias("_late_label"),
-    )
-    joined = stored_first.join(incoming_first, "transaction_id", "full_outer")
-    row = F.coalesce(F.col("_s"), F.col("_i"))
-    return joined.select("transaction_id", *[
-        (F.coalesce(row["label"], F.col("_late_label")) if c == "label" else row[c]).alias(c) for c in fields
+    return states.groupBy("transaction_id").agg(
+        F.min_by("stored", F.when(F.col("stored").isNotNull(), F.struct("stored.created_at", "stored"))).alias("stored"),
+        F.min_by("first", "first_at").alias("first"), F.min("first_at").alias("first_at"),
+        F.max_by("late_label", "late_at").alias("late_label"), F.max("late_at").alias("late_at"))
+
+
+def merged_events(states: DataFrame) -> DataFrame:
+    """The events table that combined states stand for.
+
+    A stored id keeps its stored row, except that a missing label takes the
+    latest one delivered.  An id only in the stream comes from its first
+    delivery, with its label filled the same way.
+    """
+    row = F.coalesce(F.col("stored"), F.col("first"))
+    return states.select(*[
+        F.col(c) if c == "transaction_id" else (F.coalesce(row["label"], F.col("late_label")) if c == "label" else row[c]).alias(c) for c in EVENT_COLUMNS
     ])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe import contract
 from riskframe.operators import features as FO
+from riskframe.operators import history
 from riskframe.operators import storage as ST
 from riskframe.operators import validation
 from riskframe.plans.validation import judged
@@ -31,7 +32,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.one_hot_features(valid_transactions(spark, data_dir))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, require_labels: bool = True) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, require_labels: bool = False) -> DataFrame:
     """Versioned 26-feature rows of valid landed transactions.
 
     With ``require_labels`` the rows without a label are not featurized and
@@ -105,3 +106,9 @@ def feature_backfill(spark: SparkSession, data_dir: str, output: str | None = No
         .coalesce(1).write.json(f"{folder}/_feature_schema")
     written = spark.read.parquet(f"{folder}/features")
     return written.select("transaction_id", "customer_token", "event_date", "features", "label", "feature_schema_version")
+
+
+def customer_velocity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored event's landed hourly velocity and chargeback history against those recomputed from the stored events."""
+    use_utc(spark)
+    return history.velocity_check(read_table(spark, data_dir, "transaction_events"), read_table(spark, data_dir, "label_notices"))

@@ -17,7 +17,7 @@ from riskframe.operators.features import stored_features
 from riskframe.operators.labels import confusion
 from riskframe.operators.ranking import rank_auc
 from riskframe.sources import storage
-from riskframe.sources.tables import append_table, read_table, use_utc
+from riskframe.sources.tables import append_table, read_table, table_path, use_utc
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def decide_rows(scored: DataFrame, model: R.Model, threshold: float, run_id: str
 def decidable_rows(events: DataFrame) -> DataFrame:
     """Feature rows of the distinct stored events that keep the stored checks, with the ``row_key`` that decisions need."""
     rows = ST.stored_events(events)
-    return stored_features(rows.withColumn("row_key", F.sha2(F.to_json(F.struct(*rows.columns)), 256)), keep=("row_key",))
+    return stored_features(rows.withColumn("row_key", ST.row_digest(rows)), keep=("row_key",))
 
 
 def decide(spark: SparkSession, data_dir: str, model_version: str | None = None,
@@ -105,45 +105,92 @@ def load_champion(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[
     return R.load_model(models, version, name), threshold
 
 
+def promotions_made(spark: SparkSession, registry: str) -> int:
+    """How many promotions the registry holds; the next one takes this number."""
+    if not storage.file_names(spark, table_path(registry, "model_promotions")):
+        return 0
+    return read_table(spark, registry, "model_promotions").count()
+
+
+def add_promotion(promotion: DataFrame, registry: str, number: int) -> None:
+    """Add the registry's promotion ``number``; ``storage.AlreadyPublished`` if another run has added one under that number."""
+    storage.publish(promotion, table_path(registry, "model_promotions"), f"promotion-{number:08d}.parquet")
+
+
+def _promotion(spark: SparkSession, name: str, version: str, threshold: float, at: datetime) -> DataFrame:
+    return spark.createDataFrame([(name, version, float(threshold), at)], "model_name string, model_version string, threshold double, promoted_at timestamp")
+
+
 def promote(spark: SparkSession, registry: str, model_version: str, threshold: float = contract.DEFAULT_THRESHOLD,
             promoted_at: datetime | None = None) -> DataFrame:
     """Make a registered version the champion from ``promoted_at`` (default: now) on.
 
     Promoting an older version again is a rollback.  The version's artifact
-    must match its recorded checksum.  Returns the appended promotion.
+    must match its recorded checksum.  If another run promotes meanwhile, this
+    one fails.  Returns the appended promotion.
     """
+    number = promotions_made(spark, registry)
     models = _models(spark, registry)
     model = R.load_model(models, model_version)
     R.verify_artifact(models, read_table(spark, registry, "artifact_files"), model.model_name, model_version)
-    promotion = spark.createDataFrame(
-        [(model.model_name, model_version, float(threshold), promoted_at or datetime.now(timezone.utc))],
-        "model_name string, model_version string, threshold double, promoted_at timestamp")
-    append_table(promotion, registry, "model_promotions")
+    promotion = _promotion(spark, model.model_name, model_version, threshold, promoted_at or datetime.now(timezone.utc))
+    add_promotion(promotion, registry, number)
     return promotion
 
 
-def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime, run_id: str = "champion", *,
+def rollback_champion(spark: SparkSession, data_dir: str, as_of: datetime, model_version: str | None = None, threshold: float | None = None, *,
+                      registry: str | None = None) -> DataFrame:
+    """Replace the champion at ``as_of`` by the last healthy version, or by the one given, and record the incident.
+
+    The promotion is added to ``registry``, from which all registry tables are
+    then read.  By default those of ``data_dir`` are read and left as they are: the
+    promotions are copied to a new run folder first.  Nothing is written unless
+    the restored version loads and its artifact matches.  If another run
+    promotes meanwhile, this one fails and records nothing.
+    """
+    use_utc(spark)
+    source = registry or data_dir
+    promotions, models, files = (read_table(spark, source, t) for t in ("model_promotions", "risk_models", "artifact_files"))
+    number = promotions.count()
+    name, current, status, restored, threshold = R.rollback_target(promotions, models, files, as_of=as_of, model_version=model_version, threshold=threshold)
+    R.verify_artifact(models, files, name, restored)
+    R.load_model(models, restored, name)
+    if registry is None:
+        registry = storage.run_folder(spark, "rollback_champion")
+        append_table(promotions, registry, "model_promotions")
+    add_promotion(_promotion(spark, name, restored, threshold, as_of), registry, number)
+    lineage = models.filter((F.col("model_name") == name) & (F.col("model_version") == restored)).select("data_sha256").limit(1)
+    incident = lineage.select(
+        F.lit(name).alias("model_name"), F.lit(current).alias("from_version"), F.lit(restored).alias("to_version"), F.lit(threshold).alias("threshold"),
+        F.lit(as_of).cast("timestamp").alias("promoted_at"), "data_sha256", F.lit(status).cast("string").alias("from_status"))
+    append_table(incident, registry, "incidents")
+    return incident
+
+
+def score_with_champion(spark: SparkSession, data_dir: str, as_of: datetime, run_id: str | None = None, *,
                         registry: str | None = None, output: str | None = None) -> DataFrame:
     """Score each distinct stored event that keeps the stored checks with the champion at ``as_of``.
 
-    The decisions are appended to a decisions table in ``output`` (by default
-    a new run folder; the stored decision schema, decided_at = as_of), and all
-    decisions of that table are returned.  The number of rows skipped for
-    breaking a stored check is appended next to them.  ``registry`` is the
-    folder of the model registry, by default that of the data.
+    The decisions go to the run's own part of a decisions table in ``output``
+    (by default a new run folder; the stored decision schema, decided_at =
+    as_of) and are returned.  A run repeated under its ``run_id``, by default one
+    for each ``as_of``, adds nothing.  The number of rows skipped for breaking a stored check is
+    written next to them.  ``registry`` is the folder of the model registry,
+    by default that of the data.
     """
     use_utc(spark)
-    events = read_table(spark, data_dir, "transaction_events")
-    model, threshold = load_champion(spark, registry or data_dir, as_of)
-    decided = decide_rows(score_rows(decidable_rows(events), model), model, threshold, run_id).withColumn("threshold", F.lit(threshold))
+    run_id = run_id or f"champion-{as_of:%Y%m%dT%H%M%S}"
     folder = output or storage.run_folder(spark, "score_with_champion")
-    decided.withColumn("decided_at", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(f"{folder}/decisions")
-    skipped = events.filter(~ST.keeps_event_checks()).count()
-    spark.createDataFrame([(model.model_version, threshold, skipped)],
-                          "model_version string, threshold double, skipped_rows bigint").write.mode("append").json(f"{folder}/summary")
-    written = spark.read.parquet(f"{folder}/decisions")
-    return written.select("transaction_id", "model_name", "model_version", "risk_score", "decision", "threshold",
-                          "request_id")
+    part = f"{folder}/decisions/run={run_id}"
+    if not storage.file_names(spark, part):
+        events = read_table(spark, data_dir, "transaction_events")
+        model, threshold = load_champion(spark, registry or data_dir, as_of)
+        decided = decide_rows(score_rows(decidable_rows(events), model), model, threshold, run_id).withColumn("threshold", F.lit(threshold))
+        decided.withColumn("decided_at", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(part)
+        skipped = events.filter(~ST.keeps_event_checks()).count()
+        spark.createDataFrame([(model.model_version, threshold, skipped)],
+                              "model_version string, threshold double, skipped_rows bigint").write.mode("append").json(f"{folder}/summary/run={run_id}")
+    return spark.read.parquet(part).select("transaction_id", "model_name", "model_version", "risk_score", "decision", "threshold", "request_id")
 
 
 def version_backtest(spark: SparkSession, data_dir: str, start: datetime | None = None,

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from riskframe import contract
 from riskframe.operators import labels as L
+from riskframe.operators import rollouts as RO
 from riskframe.operators.ranking import rank_auc
+from riskframe.sources import storage
 from riskframe.sources.tables import read_table, use_utc
 
 UTC = timezone.utc
@@ -111,3 +113,44 @@ def score_drift(spark: SparkSession, data_dir: str, reference: tuple | None = No
         "model_version", "decided_at", F.array(F.col("risk_score")).alias("features"))
     out = D.drift_between(rows, window, by=("model_version",), names=("risk_score",), warn=warn, critical=critical)
     return out.select("model_version", "psi", "status", "reference_rows", "current_rows")
+
+
+def decision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored decision with its model's lineage, the champion at that time and what is wrong with it."""
+    use_utc(spark)
+    return RO.decision_audit(*(read_table(spark, data_dir, t) for t in ("model_decisions", "model_promotions", "risk_models")))
+
+
+def rollout_check(spark: SparkSession, data_dir: str, hours: float = 24) -> DataFrame:
+    """How latency, failures and review share changed with each promotion."""
+    use_utc(spark)
+    tables = ("model_promotions", "prediction_log", "request_log", "model_decisions")
+    return RO.rollout_check(*(read_table(spark, data_dir, t) for t in tables), hours=hours)
+
+
+def label_delay(spark: SparkSession, data_dir: str, as_of: datetime, max_days: int = 14) -> DataFrame:
+    """The share of decided transactions that had a label within each number of days."""
+    use_utc(spark)
+    return L.label_delay(read_table(spark, data_dir, "model_decisions"), read_table(spark, data_dir, "label_notices"), as_of=as_of, max_days=max_days)
+
+
+def apply_labels(spark: SparkSession, data_dir: str, as_of: datetime, output: str | None = None, earlier: str | None = None) -> DataFrame:
+    """Rewrite the stored events with the labels noticed by ``as_of``; return them.
+
+    The new folder ``output`` gets the events and every notice by outcome:
+    'applied', 'rejected' (its label is not 0 or 1) or 'waiting' (its
+    transaction is not stored, or it came after ``as_of``).  ``earlier`` names
+    the output of an earlier run, whose waiting notices count as well.
+    """
+    use_utc(spark)
+    events, notices = read_table(spark, data_dir, "transaction_events"), read_table(spark, data_dir, "label_notices")
+    if earlier:
+        waited = spark.read.schema(notices.withColumn("outcome", F.lit("")).schema).parquet(f"{earlier}/notices")
+        notices = notices.unionByName(waited.filter("outcome = 'waiting'").drop("outcome")).dropDuplicates(["notice_id"])
+    folder = output or storage.run_folder(spark, "apply_labels")
+    usable = F.coalesce(F.col("label").isin(0, 1), F.lit(False))
+    stored = events.select("transaction_id", F.lit(True).alias("stored")).distinct()
+    outcome = F.when(~usable, "rejected").when(F.col("stored").isNull() | (F.col("received_at") > F.lit(as_of)), "waiting").otherwise("applied")
+    notices.join(stored, "transaction_id", "left").withColumn("outcome", outcome).drop("stored").write.partitionBy("outcome").parquet(f"{folder}/notices")
+    L.with_labels(events, notices.filter(usable), as_of=as_of).write.parquet(f"{folder}/transaction_events")
+    return spark.read.schema(events.schema).parquet(f"{folder}/transaction_events")

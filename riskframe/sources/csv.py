@@ -7,10 +7,11 @@ CSV field reads as null in Spark and is returned as the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import contract
+from riskframe.sources.storage import stored
 
 POSITION = ("source_file", "line_no")
 
@@ -29,47 +30,53 @@ def landed_text(df: DataFrame) -> DataFrame:
     return df.select(*fields, *position)
 
 
-def _header_lines(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """``source_file, line``: the first line of each file that isn't blank, with any line breaks in its quoted fields."""
-    lines = spark.read.text(path, wholetext=multi_line).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
-        F.regexp_extract("value", r'^\uFEFF?\s*+((?:[^"\r\n]++|"[^"]*+(?:"|$))*+)', 1).alias("line"),
-    )
-    return lines.filter("line <> ''").groupBy("source_file").agg(F.min_by("line", "place").alias("line"))
+def _records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """``source_file, line_no, record``: every record that isn't blank, headers included, with the number of its line.
+
+    A line's number is its place in its split of the file, plus the lines of
+    the file's earlier splits.  Splits may differ from one scan to the next,
+    so the lines are stored with their places and the files read only once.
+    """
+    if multi_line:
+        whole = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("source_file"), F.lit(0).alias("block"), "value")
+        # A record ends at a line break outside quotes; each is numbered by itself, not by its first line.
+        records = F.regexp_extract_all("value", F.lit(r'(?:[^"\r\n]|"[^"]*(?:"|$))+'), F.lit(0))
+        lines = whole.select("source_file", "block", F.posexplode(records).alias("place", "value"))
+    else:
+        lines = spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), "value")
+    lines = stored(lines, "csv_lines")
+    splits = lines.groupBy("source_file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset"))
+    numbered = lines.join(offsets, ["source_file", "block"])
+    text = F.when(F.col("place") + F.col("offset") == 1, F.regexp_replace("value", "^\uFEFF", "")).otherwise(F.col("value"))
+    return numbered.select("source_file", (F.col("place") + F.col("offset")).cast("int").alias("line_no"), text.alias("record")).filter(F.trim("record") != "")
 
 
 def read_transaction_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
-    """Read landed CSV files by header name as text, tagging each row with its file.
+    """Read landed CSV files by header name as text, tagging each row with its file and line.
 
-    The first line of each file is its header, whatever it holds, so files may
+    The first line of each file that isn't blank is its header, whatever it holds, so files may
     order their columns differently or have other columns as well.  Fields that
     a header doesn't name are empty text in all rows of its file.
     With ``multi_line`` quoted fields may contain line breaks, but then a
-    file is read by one task, however large.
-
-    CSV readers do not report line numbers, so ``line_no`` is null here;
-    landed tables that carry a line number keep it through ``landed_text``.
+    file is read by one task, however large, and ``line_no`` counts records.
     """
-    lines = [tuple(r) for r in _header_lines(spark, path, multi_line).collect()]
-    width = max((line.count(",") for _, line in lines), default=0) + 1
+    records = _records(spark, path, multi_line)
+    headers = records.groupBy("source_file").agg(F.min_by(F.struct("line_no", "record"), "line_no").alias("header"))
+    width = (headers.agg(F.max(F.length("header.record") - F.length(F.replace("header.record", F.lit(","), F.lit("")))).alias("commas")).first()["commas"] or 0) + 1
     names = [f"_c{k}" for k in range(width)]
-    schema = ", ".join(f"{n} string" for n in names)
     options = {"escape": '"', "maxColumns": str(max(width, 20480))}
-    parsed = spark.createDataFrame(lines, "source_file string, line string").select("source_file", F.from_csv("line", schema, options).alias("row"))
-    headers = parsed.select("source_file", F.array(*(F.col("row")[n] for n in names)).alias("header"))
-    cells = (
-        spark.read.schema(schema)
-        .options(**options)
-        .option("header", True)
-        .option("multiLine", multi_line)
-        .option("encoding", "UTF-8")
-        .csv(path)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.array(*names).alias("cells"))
-    )
-    rows = cells.join(headers, "source_file")
+
+    def cells(text: str) -> F.Column:
+        parsed = F.from_csv(text, ", ".join(f"{n} string" for n in names), options)
+        return F.transform(F.array(parsed), lambda row: F.array(*[row[n] for n in names]))[0]
+
+    headers = headers.select("source_file", F.col("header.line_no").alias("header_line"), cells("header.record").alias("header"))
+    rows = records.join(headers, "source_file").filter(F.col("line_no") > F.col("header_line")).withColumn("cells", cells("record"))
     fields = [F.get("cells", (F.array_position("header", n) - 1).cast("int")).alias(n) for n in contract.TRANSACTION_FIELDS]
-    return landed_text(rows.select("source_file", *fields))
+    return landed_text(rows.select("source_file", "line_no", *fields))
 
 
 def write_transaction_csv(rendered: DataFrame, path: str) -> None:

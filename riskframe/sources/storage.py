@@ -45,3 +45,38 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class AlreadyPublished(Exception):
+    """Another run has taken this place first."""
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the Parquet files that lie directly in ``folder``, in order; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(path) if fs.exists(path) else []
+    return sorted(name for f in found if (name := f.getPath().getName()).endswith(".parquet") and not name.startswith((".", "_")))
+
+
+def publish(df: DataFrame, folder: str, name: str) -> None:
+    """Add ``df``, a few rows, to ``folder`` as the one file ``name``, all at once.
+
+    The rows are written apart and then moved to their place, so readers see
+    all of them or none.  If the file exists, nothing changes and
+    ``AlreadyPublished`` is raised: of several runs that publish under one name, one succeeds.
+    """
+    spark = df.sparkSession
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    apart = f"{folder.rstrip('/')}/_unpublished/{uuid.uuid4().hex}"
+    df.coalesce(1).write.parquet(apart)
+    source = hadoop.Path(f"{apart}/{file_names(spark, apart)[0]}")
+    target = hadoop.Path(f"{folder.rstrip('/')}/{name}")
+    files = hadoop.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(source, target, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Exception as error:
+        if "FileAlreadyExists" in str(error) or files.util().exists(target):
+            raise AlreadyPublished(f"{target} exists") from None
+        raise

@@ -14,6 +14,7 @@ import pandas as pd
 TABLES = (
     "raw_transactions", "event_messages", "score_requests", "transaction_events", "model_decisions", "risk_models",
     "model_promotions", "artifact_files", "request_log", "app_log_lines", "health_probes", "erasure_requests",
+    "label_notices", "training_scores", "prediction_log",
 )
 
 

@@ -96,3 +96,20 @@ def test_amounts_under_half_a_cent_are_set_apart(spark, small, tmp_path):
     stored = privacy.conform_tables(spark, str(tmp_path), "test secret", datetime(2026, 4, 1, tzinfo=timezone.utc), output=str(tmp_path / "out"))
     assert stored.filter("amount <= 0").count() == 0
     assert spark.read.parquet(str(tmp_path / "out" / "rejected_amounts")).count() == 1
+
+
+def test_csv_rows_carry_their_line_across_splits(spark, tmp_path):
+    from riskframe.sources.csv import read_transaction_csv
+
+    for name, header in (("a.csv", "transaction_id,amount"), ("b.csv", "amount,x,transaction_id")):
+        lines = [header, *(f"{name}{k},1" if name == "a.csv" else f'"1,5",,{name}{k}' for k in range(2, 400))]
+        lines[7] = ""  # blank lines count, but are no rows
+        (tmp_path / name).write_text("\n".join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows = read_transaction_csv(spark, str(tmp_path)).select("transaction_id", "line_no", "amount").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r.transaction_id, r.line_no) for r in rows} == {(f"{name}{k}", k) for name in ("a.csv", "b.csv") for k in range(2, 400) if k != 8}
+    assert len(rows) == 2 * 397 and {r.amount for r in rows} == {"1", "1,5"}

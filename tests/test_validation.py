@@ -94,7 +94,7 @@ def test_label_is_parsed_first(spark):
 def test_first_field_in_contract_order_is_reported(spark):
     r = judged_row(spark, amount="abc", velocity_1h="x")
     assert r["parse_error"] == "amount" and r["error"] == "invalid amount: 'abc'"
-    assert r["velocity_1h"] is None and r["account_age_days"] == 100
+    assert r["velocity_1h"] is None and r["account_age_days"] == int(VALID["account_age_days"])
 
 
 @pytest.mark.parametrize("field, text, message", [
