@@ -52,9 +52,11 @@ def phrase_places(words: list[bytes]) -> list[dict]:
     line, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
         wanted = f" {phrase} ".encode()
-        at = line.find(wanted)
+        at, counted, word = line.find(wanted), 0, 0
         while at >= 0:
-            found.append({"label": label, "start": line.count(b" ", 0, at), "score": 1.0})
+            word += line.count(b" ", counted, at)
+            counted = at
+            found.append({"label": label, "start": word, "score": 1.0})
             at = line.find(wanted, at + 1)
     return sorted(found, key=lambda p: (p["start"], p["label"]))
 

@@ -42,18 +42,23 @@ def recurring_phrases(zones: list[Zone], words: int) -> list[tuple[int, int, int
     if not zones:
         return []
     codes = np.frombuffer(b"".join(z.content for z in zones), "<u8")
-    numbers = np.unique(codes, return_inverse=True)[1].astype("<u4") + 1
-    numbers[numbers >= 0xD800] += 0x800  # each word becomes one character; surrogates aren't any
-    stream = numbers.tobytes().decode("utf-32-le")
-    texts, at = [], 0
-    for zone in zones:
-        texts.append(stream[at : at + len(zone.content) // 8])
-        at += len(zone.content) // 8
+    lengths = [len(z.content) // 8 for z in zones]
+    ends = np.cumsum(lengths)
     # Only phrases whose hash occurs twice can recur; those are compared in full.
-    ends = np.cumsum([len(text) for text in texts])
-    inside = np.concatenate([np.arange(end - len(text), end - words + 1) for text, end in zip(texts, ends)])
+    inside = np.concatenate([np.arange(end - length, end - words + 1) for length, end in zip(lengths, ends)])
     _, which, times = np.unique(phrase_hashes(codes, words)[inside], return_inverse=True, return_counts=True)
-    seen = Counter(stream[k : k + words] for k in inside[times[which] > 1].tolist())
+    begins = inside[times[which] > 1]
+    if not len(begins):
+        return []
+    # Each word of these phrases becomes one character, and all others the same one, as there are only a million characters.
+    change = np.bincount(begins, minlength=len(codes) + 1) - np.bincount(begins + words, minlength=len(codes) + 1)
+    recurs = np.cumsum(change[:-1]) > 0
+    numbers = np.ones(len(codes), "<u4")
+    numbers[recurs] = np.unique(codes[recurs], return_inverse=True)[1] + 2
+    numbers[numbers >= 0xD800] += 0x800  # surrogates aren't characters
+    stream = numbers.tobytes().decode("utf-32-le")
+    texts = [stream[end - length : end] for length, end in zip(lengths, ends)]
+    seen = Counter(stream[k : k + words] for k in begins.tolist())
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for phrase, times in seen.items():
         if times > 1:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -174,8 +176,10 @@ def credential_spans(text: str, formats: CredentialFormats) -> list[dict]:
     """Pattern spans, and spans of other tokens that have the format of a credential, by start and kind."""
     known = pattern_spans(text)
     spans = [{"kind": kind, "start": start, "end": end, "score": None} for kind, start, end, _ in known]
+    places = sorted((start, end) for _, start, end, _ in known)
+    starts, ends = [start for start, _ in places], [0, *accumulate((end for _, end in places), max)]
     for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for _, start, end, _ in known):
+        if ends[bisect_left(starts, m.end())] <= m.start():  # no span that starts before its end reaches it
             score = formats.score(m[0])
             if score >= 0:
                 spans.append({"kind": "format", "start": m.start(), "end": m.end(), "score": score})

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from riskframe.llm.exact_dedup import CuckooIndex, exact_duplicates
@@ -135,3 +136,13 @@ def test_crowded_anchors_give_the_same_result(spark):
 
 def test_no_rows_leave_nothing(no_rows):
     assert remove_repeated_strings(no_rows).count() == remove_recurring_passages(no_rows).count() == 0
+
+
+def test_recurring_phrases_among_more_words_than_there_are_characters():
+    from riskframe.llm.phrase_dedup import recurring_phrases
+    from riskframe.llm.recurrence import Zone
+
+    shared = np.arange(40, dtype="<u8") + 5
+    unlike = np.arange(1_200_000, dtype="<u8") + 1000
+    zones = [Zone(1, 0, 0, np.concatenate([unlike[:700_000], shared]).tobytes()), Zone(2, 10, 0, np.concatenate([shared, unlike[700_000:]]).tobytes())]
+    assert sorted(recurring_phrases(zones, 35)) == [(k, at + n, at + n + 35) for k, at in ((1, 700_000), (2, 10)) for n in range(6)]
