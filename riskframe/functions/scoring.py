@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 
 def clipped_sigmoid(z: Column) -> Column:
-    """1 / (1 + exp(-z)) with z clipped to [-30, 30]."""
+    """1 / (1 + exp(-z)) with z clipped to [-30, 30]; null for null, which ``greatest`` would skip."""
     clipped = F.least(F.greatest(z, F.lit(-30.0)), F.lit(30.0))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-clipped))
+    return F.when(z.isNotNull(), F.lit(1.0) / (F.lit(1.0) + F.exp(-clipped)))
 
 
 def linear_score(
@@ -32,6 +32,14 @@ def linear_score(
     return z + F.lit(float(bias))
 
 
+def risk_score_of(model: Column, features: Column, size: int) -> Column:
+    """The same score for rows that carry their own model, a struct of weights, mean, scale and bias."""
+    z = model["bias"]
+    for j in range(size):
+        z = z + model["weights"][j] * (features[j] - model["mean"][j]) / model["scale"][j]
+    return clipped_sigmoid(z)
+
+
 def risk_score(
     features: Column, weights: Sequence[float], mean: Sequence[float], scale: Sequence[float], bias: float
 ) -> Column:

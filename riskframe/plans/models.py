@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskframe import contract
 from riskframe.functions import scoring as S
 from riskframe.operators import registry as R
+from riskframe.operators import replay
 from riskframe.operators import storage as ST
 from riskframe.operators.features import stored_features
 from riskframe.operators.labels import confusion
@@ -232,3 +233,31 @@ def version_backtest(spark: SparkSession, data_dir: str, start: datetime | None
         ((F.coalesce("roc_auc", F.lit(0.5)) >= contract.MINIMUM_ROC_AUC) & (F.col("recall") >= contract.MINIMUM_RECALL))
         .alias("passes_gate"),
     )
+
+
+def decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where stored risk scores differ from those recomputed from the stored event and model, by version and day."""
+    use_utc(spark)
+    return replay.decision_replay(*(read_table(spark, data_dir, t) for t in ("model_decisions", "transaction_events", "risk_models")))
+
+
+def score_missed_transactions(spark: SparkSession, data_dir: str, output: str | None = None, decided_at: datetime | None = None) -> DataFrame:
+    """Score the stored events that never got a decision, each with the champion at its time; return what became of them.
+
+    The new decisions are appended to a decisions table in ``output``, by
+    default a new run folder.  A later run with the same folder counts them as
+    made and returns only what is still missing.
+    """
+    use_utc(spark)
+    tables = {t: read_table(spark, data_dir, t) for t in ("transaction_events", "model_decisions", "model_promotions", "risk_models", "artifact_files")}
+    folder = output or storage.run_folder(spark, "score_missed_transactions")
+    decisions = tables["model_decisions"]
+    if storage.file_names(spark, f"{folder}/decisions"):
+        decisions = decisions.unionByName(spark.read.schema(decisions.schema).parquet(f"{folder}/decisions"))
+    found = replay.missed_transactions(*(decisions if t == "model_decisions" else df for t, df in tables.items()))
+    found = storage.stored(found, "missed_transactions")
+    made = found.filter("status = 'scored'").select(
+        S.uuid_from(F.lit("missed"), F.col("model_version"), F.col("row_key")).alias("request_id"), "transaction_id", "model_name", "model_version", "risk_score", "decision",
+        F.lit(decided_at or datetime.now(timezone.utc)).cast("timestamp").alias("decided_at"))
+    made.write.mode("append").parquet(f"{folder}/decisions")
+    return found.drop("row_key")

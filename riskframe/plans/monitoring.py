@@ -154,3 +154,20 @@ def apply_labels(spark: SparkSession, data_dir: str, as_of: datetime, output: st
     notices.join(stored, "transaction_id", "left").withColumn("outcome", outcome).drop("stored").write.partitionBy("outcome").parquet(f"{folder}/notices")
     L.with_labels(events, notices.filter(usable), as_of=as_of).write.parquet(f"{folder}/transaction_events")
     return spark.read.schema(events.schema).parquet(f"{folder}/transaction_events")
+
+
+def drift_by_version(spark: SparkSession, data_dir: str, warn: float = contract.PSI_WARNING, critical: float = contract.PSI_CRITICAL) -> DataFrame:
+    """PSI of each model version's risk scores between its training and its live decisions.
+
+    A version without rows on one side has no PSI and no status.
+    """
+    from riskframe.operators import drift as D
+
+    use_utc(spark)
+    version = ["model_name", "model_version"]
+    rows = [read_table(spark, data_dir, table).select(*version, F.array("risk_score").alias("features"), F.lit(side).alias("side"))
+            for table, side in (("training_scores", D.REFERENCE), ("model_decisions", D.CURRENT))]
+    both = rows[0].unionByName(rows[1])
+    drift = D.drift_between(both, F.col("side"), by=version, names=("risk_score",), warn=warn, critical=critical)
+    counts = both.groupBy(*version).agg(F.count_if(F.col("side") == D.REFERENCE).alias("training_rows"), F.count_if(F.col("side") == D.CURRENT).alias("live_rows"))
+    return counts.join(drift.select(*version, "psi", "status"), version, "left")

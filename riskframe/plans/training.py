@@ -21,10 +21,13 @@ from riskframe.operators import registry as R
 from riskframe.operators import storage as ST
 from riskframe.operators import training as TR
 from riskframe.operators import validation
+from riskframe.operators.features import stored_features
+from riskframe.plans import drift, monitoring
+from riskframe.plans.models import decidable_rows, decide_rows, score_rows
 from riskframe.plans.models import promote as promote_version
 from riskframe.plans.validation import judged, split_and_quarantine
 from riskframe.sources import storage
-from riskframe.sources.tables import append_table, read_table
+from riskframe.sources.tables import append_table, read_table, use_utc
 
 IDENTITY = ("transaction_id", "source_file", "line_no")
 
@@ -102,6 +105,23 @@ def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_test(split, TR.positive_probability(model, test, std.column(F.col("features"))))
 
 
+def record_model(spark: SparkSession, registry: str, fit: TR.LogisticFit, metrics: dict, *, model_name: str, version: str, registered_at: datetime,
+                 training_rows: int, data_sha256: str) -> None:
+    """Append a fitted model's artifact and its registry row, with metrics, lineage and checksum."""
+    model = R.Model(model_name, version, list(map(float, fit.weights)), list(map(float, fit.mean)), list(map(float, fit.scale)), float(fit.bias))
+    content = R.artifact_content(model, contract.FEATURE_SCHEMA_VERSION, contract.FEATURE_NAMES)
+    path = f"artifacts/{model_name}/{version}.json"
+    artifact = spark.createDataFrame([(path, registered_at, len(content), content)], "path string, modification_time timestamp, length bigint, content binary")
+    append_table(artifact, registry, "artifact_files")
+    row = spark.createDataFrame([(
+        model_name, version, registered_at, contract.FEATURE_SCHEMA_VERSION, training_rows, data_sha256, {k: float(v) for k, v in metrics.items()},
+        model.weights, model.mean, model.scale, model.bias, path, hashlib.sha256(content).hexdigest(),
+    )], "model_name string, model_version string, registered_at timestamp, feature_schema_version string, "
+       "training_rows bigint, data_sha256 string, metrics map<string,double>, weights array<double>, "
+       "mean array<double>, scale array<double>, bias double, artifact_path string, artifact_sha256 string")
+    append_table(row, registry, "risk_models")
+
+
 def train_and_register(spark: SparkSession, data_dir: str, registry: str | None = None, *,
                        model_name: str = contract.MODEL_NAME, promote: bool = True, strict: bool = False,
                        threshold: float = contract.DEFAULT_THRESHOLD, seed: int = contract.SPLIT_SEED,
@@ -139,21 +159,7 @@ def train_and_register(spark: SparkSession, data_dir: str, registry: str | None
     sizes = {r["split"]: r["count"] for r in counts}
     fingerprint = ST.dataset_fingerprint(read_table(spark, data_dir, "raw_transactions")).first()["fingerprint"]
     passed = metrics["roc_auc"] >= minimum_roc_auc and metrics["recall"] >= minimum_recall
-    metric_map = {k: float(v) for k, v in metrics.items()}
-    model = R.Model(model_name, version, list(map(float, fit.weights)), list(map(float, fit.mean)),
-                    list(map(float, fit.scale)), float(fit.bias))
-    content = R.artifact_content(model, contract.FEATURE_SCHEMA_VERSION, contract.FEATURE_NAMES)
-    path = f"artifacts/{model_name}/{version}.json"
-    append_table(spark.createDataFrame([(path, now, len(content), content)],
-                                       "path string, modification_time timestamp, length bigint, content binary"),
-                 registry, "artifact_files")
-    model_row = spark.createDataFrame([(
-        model_name, version, now, contract.FEATURE_SCHEMA_VERSION, sizes.get("train", 0), fingerprint, metric_map,
-        model.weights, model.mean, model.scale, model.bias, path, hashlib.sha256(content).hexdigest(),
-    )], "model_name string, model_version string, registered_at timestamp, feature_schema_version string, "
-       "training_rows bigint, data_sha256 string, metrics map<string,double>, weights array<double>, "
-       "mean array<double>, scale array<double>, bias double, artifact_path string, artifact_sha256 string")
-    append_table(model_row, registry, "risk_models")
+    record_model(spark, registry, fit, metrics, model_name=model_name, version=version, registered_at=now, training_rows=sizes.get("train", 0), data_sha256=fingerprint)
     blocked = drift_status == "critical"
     promoted = bool(promote and passed and not blocked)
     if promoted:
@@ -169,3 +175,73 @@ def train_and_register(spark: SparkSession, data_dir: str, registry: str | None
     )], "model_name string, model_version string, feature_schema_version string, training_rows bigint, "
         "test_rows bigint, data_sha256 string, roc_auc double, recall double, precision double, accuracy double, "
         "f1 double, passed boolean, promoted boolean")
+
+
+def retrain_trigger(spark: SparkSession, data_dir: str, as_of: datetime) -> str:
+    """Why a model should be retrained at ``as_of``: 'drift' of the features, 'performance' of the champion, or only the 'schedule'."""
+    if drift.drift_report(spark, data_dir).first()["overall_status"] == "critical":
+        return "drift"
+    _, champion, _ = R.champion_at(read_table(spark, data_dir, "model_promotions"), as_of)
+    live = monitoring.performance_drift(spark, data_dir, as_of).filter((F.col("model_version") == champion) & (F.col("status") == "critical"))
+    return "performance" if live.first() else "schedule"
+
+
+def retrain_cycle(spark: SparkSession, data_dir: str, as_of: datetime, registry: str | None = None, *, model_name: str = contract.MODEL_NAME,
+                  threshold: float = contract.DEFAULT_THRESHOLD, seed: int = contract.SPLIT_SEED, test_ratio: float = contract.TEST_RATIO) -> DataFrame:
+    """Retrain on the events stored before ``as_of``, gate the new version, and score the events still unlabelled with it.
+
+    The version is recorded in ``registry``, by default a new run folder,
+    before the gate, and promoted if it passes and the features haven't drifted
+    critically.  Either way it is then loaded from there, with its checksum
+    verified, and its decisions are written next to it.
+    """
+    registry = registry or storage.run_folder(spark, "registry")
+    use_utc(spark)
+    trigger = retrain_trigger(spark, data_dir, as_of)
+    events = read_table(spark, data_dir, "transaction_events").filter(F.col("event_time") < F.lit(as_of))
+    rows = storage.stored(decidable_rows(events), "retraining_rows")
+    labelled = rows.filter(F.col("label").isNotNull())
+    split = storage.stored(TR.train_test_split(labelled, seed=seed, test_ratio=test_ratio, identity=("transaction_id", "row_key")), "retraining_split")
+    train, test = (split.filter(F.col("split") == side) for side in ("train", "test"))
+    fit = TR.fit_logistic(train)
+    scored = test.withColumn("risk_score", S.risk_score(F.col("features"), fit.weights, fit.mean, fit.scale, fit.bias))
+    metrics = L.classification_metrics(scored, threshold=threshold, tie_order=("transaction_id", "row_key")).first().asDict()
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    now = datetime.now(timezone.utc)
+    version = now.strftime("%Y%m%d%H%M%S%f")
+    record_model(spark, registry, fit, metrics, model_name=model_name, version=version, registered_at=now, training_rows=sizes.get("train", 0),
+                 data_sha256=ST.dataset_fingerprint(labelled).first()["fingerprint"])
+    models = read_table(spark, registry, "risk_models")
+    passed = R.quality_gate(models).filter(F.col("model_version") == version).first()["passed"]
+    promoted = passed and trigger != "drift"
+    if promoted:
+        promote_version(spark, registry, version, threshold)
+    R.verify_artifact(models, read_table(spark, registry, "artifact_files"), model_name, version)
+    model = R.load_model(models, version, model_name)
+    decide_rows(score_rows(rows.filter(F.col("label").isNull()), model), model, threshold, version).write.parquet(f"{registry}/decisions/version={version}")
+    decided = spark.read.parquet(f"{registry}/decisions/version={version}").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("decision") == "review").alias("reviews")).first()
+    return spark.createDataFrame(
+        [(version, trigger, sizes.get("train", 0), sizes.get("test", 0), metrics["roc_auc"], metrics["recall"], passed, promoted, decided["n"], decided["reviews"])],
+        "model_version string, trigger string, training_rows bigint, test_rows bigint, roc_auc double, recall double, passed boolean, promoted boolean, "
+        "scored_rows bigint, review_rows bigint")
+
+
+def training_snapshot(spark: SparkSession, data_dir: str, as_of: datetime, output: str | None = None) -> DataFrame:
+    """The labelled feature rows as they were known at ``as_of``: events stored, labels noticed and erasures requested by then.
+
+    Stored labels are ignored.  The snapshot is written under its ``as_of`` in
+    ``output``, by default a new run folder, with its row count and fingerprint.
+    """
+    use_utc(spark)
+    known = read_table(spark, data_dir, "transaction_events").filter(F.col("created_at") <= F.lit(as_of)).withColumn("label", F.lit(None).cast("smallint"))
+    erased = read_table(spark, data_dir, "erasure_requests").filter(F.col("requested_at") <= F.lit(as_of)).select("customer_token")
+    notices = read_table(spark, data_dir, "label_notices").filter(F.col("label").isin(0, 1))
+    rows = stored_features(ST.stored_events(known.join(erased, "customer_token", "left_anti").select(*known.columns)))
+    labelled = rows.drop("label").join(L.latest_labels(notices, as_of=as_of), "transaction_id")
+    folder = f"{output or storage.run_folder(spark, 'training_snapshot')}/as_of={as_of:%Y%m%dT%H%M%S}"
+    labelled.select("transaction_id", "event_time", "features", F.col("noticed.label").cast("double").alias("label"), F.col("noticed.received_at").alias("labelled_at"),
+                    "feature_schema_version").write.parquet(f"{folder}/rows")
+    snapshot = spark.read.parquet(f"{folder}/rows")
+    ST.dataset_fingerprint(snapshot).write.json(f"{folder}/summary")
+    return snapshot
