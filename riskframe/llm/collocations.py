@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from riskframe.llm.common import as_table, slices
@@ -33,8 +34,8 @@ END = b"\xff"
 WORDS = "block long, phrases binary, size int, groups array<struct<lang: string, phrase: string, n: int>>"
 LONGER = "block long, phrases binary, size int, groups array<struct<head: long, tail: long, n: int>>"
 
-#: Up to so many frequent phrases are sent to every task; beyond that, they are joined by shuffling.
-SENT = 500_000
+#: Up to so many frequent phrases are sent to every task, which finds those of its blocks by itself; more are joined by shuffling.
+SENT = 300_000
 
 
 def _row(block: int, phrases: np.ndarray, n: np.ndarray, **known: pa.Array) -> pa.RecordBatch:
@@ -88,27 +89,56 @@ def _word_relation(block_words: int):
     return build
 
 
-def _longer_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge-join each block's frequent occurrences with themselves on adjacent positions."""
-    for batch in slices(batches, 1):
-        phrases = np.frombuffer(pa.decompress(batch.column(1)[0].as_py(), batch.column(2)[0].as_py(), codec="zstd"), "<i4")
-        ids, keys = (part.to_numpy() for part in batch.column(3).flatten().flatten())
-        place = np.full(max(phrases.max(initial=0), ids.max(initial=0)) + 2, -1)  # the last place is that of positions without a phrase
-        place[ids] = np.arange(len(ids))
-        frequent = place[phrases]
-        first = np.flatnonzero((frequent[:-1] >= 0) & (frequent[1:] >= 0))
-        pairs, numbers, n = np.unique(frequent[first] * len(ids) + frequent[first + 1], return_inverse=True, return_counts=True)
-        longer = np.full(len(phrases), -1, np.int32)
-        longer[first] = numbers
-        yield _row(batch.column(0)[0].as_py(), longer, n, head=pa.array(keys[pairs // len(ids)]), tail=pa.array(keys[pairs % len(ids)]))
-
-
-def _semi_join(relation: DataFrame, frequent: DataFrame, by: list[str]) -> DataFrame:
-    """Each block with its numbers of frequent phrases and their keys."""
-    frequent = frequent.select("key", *by)
+def _identity(first: pa.Array, second: pa.Array) -> pa.Array:
+    """One value for each pair, of a language and a word or of two keys."""
+    if pa.types.is_integer(first.type):
+        pairs = np.stack([first.to_numpy(), second.to_numpy()], 1).astype("<i8")
+        return pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs.tobytes())])
+    return pc.binary_join_element_wise(first, second, " ")  # words hold no blank
+
+
+def _longer_relation(frequent: Broadcast | None):
+    """Merge-joins each block's frequent occurrences with themselves on adjacent positions.
+
+    A block comes with its groups, to be looked up in ``frequent``, or with the
+    numbers and keys of its frequent phrases.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            phrases = np.frombuffer(pa.decompress(batch.column(1)[0].as_py(), batch.column(2)[0].as_py(), codec="zstd"), "<i4")
+            known = batch.column(3).flatten().flatten()
+            if frequent is None:
+                ids, keys = (part.to_numpy() for part in known)
+            else:
+                identities, every = frequent.value
+                found = pc.index_in(_identity(*known[:2]), value_set=identities).fill_null(-1).to_numpy()
+                ids = np.flatnonzero(found >= 0)
+                keys = every[found[ids]]
+            place = np.full(max(phrases.max(initial=0), ids.max(initial=0)) + 2, -1)  # the last place is that of positions without a phrase
+            place[ids] = np.arange(len(ids))
+            held = place[phrases]
+            first = np.flatnonzero((held[:-1] >= 0) & (held[1:] >= 0))
+            pairs, numbers, n = np.unique(held[first] * len(ids) + held[first + 1], return_inverse=True, return_counts=True)
+            longer = np.full(len(phrases), -1, np.int32)
+            longer[first] = numbers
+            if len(pairs):
+                yield _row(batch.column(0)[0].as_py(), longer, n, head=pa.array(keys[pairs // len(ids)]), tail=pa.array(keys[pairs % len(ids)]))
+
+    return join
+
+
+def _extended(relation: DataFrame, frequent: DataFrame, by: list[str]) -> DataFrame:
+    """The relation of phrases one word longer, from a semi-join of the occurrences with the frequent phrases."""
+    frequent = frequent.select(*by, "key")
+    if frequent.count() <= SENT:
+        table = frequent.toArrow().combine_chunks()
+        first, second, keys = (pa.concat_arrays(table.column(k).chunks or [pa.array([], table.schema.field(k).type)]) for k in range(3))
+        sent = relation.sparkSession.sparkContext.broadcast((_identity(first, second), keys.to_numpy()))
+        return relation.mapInArrow(_longer_relation(sent), LONGER)
     numbered = relation.select("block", F.posexplode("groups").alias("id", "group")).select("block", "id", *(F.col("group")[c].alias(c) for c in by))
-    kept = numbered.join(F.broadcast(frequent) if frequent.count() <= SENT else frequent, by)
-    return relation.select("block", "phrases", "size").join(kept.groupBy("block").agg(F.collect_list(F.struct("id", "key")).alias("kept")), "block")
+    kept = numbered.join(frequent, by).groupBy("block").agg(F.collect_list(F.struct("id", "key")).alias("kept"))
+    return relation.select("block", "phrases", "size").join(kept, "block").mapInArrow(_longer_relation(None), LONGER)
 
 
 def _parts(phrase: str, first, size) -> F.Column:
@@ -148,7 +178,7 @@ def collocations(
     counted, by = as_table(frequent("lang", "phrase").select(key, "lang", "phrase", "a"), "phrases"), ["lang", "phrase"]
     every = counted.withColumn("size", F.lit(1))
     for size in range(2, longest + 1):
-        relation = as_table(_semi_join(relation, counted, by).mapInArrow(_longer_relation, LONGER), "occurrences")
+        relation = as_table(_extended(relation, counted, by), "occurrences")
         by = ["head", "tail"]
         heads = counted.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("begins"))
         tails = counted.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("ends"))

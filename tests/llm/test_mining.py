@@ -39,8 +39,9 @@ def phrases(docs: list[tuple], *, longest: int, least: int, absorbed: int, top:
     return {(lang, k + 1, p.decode(), -a, l, r, words[lang], -s) for lang, found in kept.items() for k, (s, a, p, l, r) in enumerate(sorted(found)[:top])}
 
 
-@pytest.mark.parametrize("absorbed, block_words", [(100, 2_000_000), (60, 50)])
-def test_collocations_equal_a_count_of_all_phrases(spark, no_rows, absorbed, block_words):
+@pytest.mark.parametrize("absorbed, block_words, sent", [(100, 2_000_000, 300_000), (60, 50, 300_000), (60, 50, 0)])
+def test_collocations_equal_a_count_of_all_phrases(spark, no_rows, monkeypatch, absorbed, block_words, sent):
+    monkeypatch.setattr("riskframe.llm.collocations.SENT", sent)
     pick = random.Random(3)
     texts = [(pick.choice(["aa", None, "b"]), " ".join(pick.choice("The the ship Ship\tof is İx é red. red, war\n war".split(" ")) for _ in range(pick.randrange(90)))) for _ in range(120)]
     texts += [("aa", t) for _, _, t, *_ in rows()] + [("b", "go go go go go " * 40)] * 3 + [("b", "far\x0boff\x85now?!far off")] * 9
