@@ -151,7 +151,7 @@ def _exact(column: str) -> F.Column:
 
 
 def collocations(
-    docs: DataFrame, *, longest: int = 5, least: int = 100, absorbed: int = 100, top: int = 2000, block_words: int = 1_000_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, *, longest: int = 5, least: int = 100, absorbed: int = 100, top: int = 2000, block_words: int = 400_000, text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """The ``top`` phrases of each language by how far their words attract each other.
 
