@@ -16,12 +16,13 @@ From two words on, a phrase is known by the two that it joins.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskframe.llm.common import as_table, slices
 
@@ -128,6 +129,18 @@ def _longer_relation(frequent: Broadcast | None):
     return join
 
 
+@contextmanager
+def _block_by_block(spark: SparkSession) -> Iterator[None]:
+    """Blocks are large rows: send each to Python by itself, not all of a partition at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _extended(relation: DataFrame, frequent: DataFrame, by: list[str]) -> DataFrame:
     """The relation of phrases one word longer, from a semi-join of the occurrences with the frequent phrases."""
     frequent = frequent.select(*by, "key")
@@ -178,7 +191,8 @@ def collocations(
     counted, by = as_table(frequent("lang", "phrase").select(key, "lang", "phrase", "a"), "phrases"), ["lang", "phrase"]
     every = counted.withColumn("size", F.lit(1))
     for size in range(2, longest + 1):
-        relation = as_table(_extended(relation, counted, by), "occurrences")
+        with _block_by_block(docs.sparkSession):
+            relation = as_table(_extended(relation, counted, by), "occurrences")
         by = ["head", "tail"]
         heads = counted.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("begins"))
         tails = counted.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("ends"))
