@@ -141,8 +141,9 @@ def fit_languages(docs: DataFrame, *, max_per_language: int = 600, id_col: str =
     """
     known = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
     # A share of each language that holds a few times the rows wanted goes on, so that their number doesn't grow with the corpus.
+    # The shares are one row for each language, fewer than the model's machines.
     share = known.groupBy("lang").agg((F.lit(5.0 * max_per_language) / F.count("*")).alias("share"))
-    likely = known.join(share, "lang").where((F.pmod("key", F.lit(1 << 32)) < F.col("share") * (1 << 32)) & F.col("text").rlike(r"\p{L}"))
+    likely = known.join(F.broadcast(share), "lang").where((F.pmod("key", F.lit(1 << 32)) < F.col("share") * (1 << 32)) & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.pmod("key", F.lit(1 << 32)), "key")
     chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_per_language)
 
