@@ -34,3 +34,19 @@ def as_table(df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str, largest: int = 8192) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the different values of the stored table ``ids``, with few others shuffled.
+
+    A bitmap of hashed ids, with 16 bits for each, goes to all tasks and stops
+    most other rows before the join.  It has at most ``largest`` parts of 4 KiB;
+    with more ids than that serves, it stops fewer rows and the result is the same.
+    """
+    parts = min(largest, ids.count() // 2048 + 1)
+    place = F.pmod(F.xxhash64(key), F.lit(parts * 32768)) + 1
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return likely.select(*rows.columns).join(ids, key, "left_semi")

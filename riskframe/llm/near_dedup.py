@@ -28,7 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from riskframe.llm.common import as_table, id_and_text, slices
+from riskframe.llm.common import as_table, id_and_text, rows_with_ids, slices
 from riskframe.llm.components import connected_components
 from riskframe.operators.ranking import running_before
 
@@ -263,8 +263,8 @@ def near_duplicates(
     pivots = shared.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("pivot"))
     met = shared.join(pivots, "band").where("node <> pivot")
     pairs = as_table(met.select(F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")).distinct(), "near_dedup")
-    involved = pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct()
-    texts = as_table(source.join(involved, "doc_id", "left_semi"), "near_dedup")
+    involved = as_table(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct(), "near_dedup")
+    texts = as_table(rows_with_ids(source, involved, "doc_id"), "near_dedup")
     links = as_table(_verified(pairs, texts, least, words), "near_dedup")
 
     placed = shared.join(connected_components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))

@@ -9,7 +9,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from riskframe.llm.common import rows_with_ids
 from riskframe.llm.exact_dedup import CuckooIndex, exact_duplicates
 from riskframe.llm.near_dedup import near_duplicates, shingles, signatures, similarity
 from riskframe.llm.phrase_dedup import remove_recurring_passages
@@ -134,6 +136,15 @@ def test_crowded_anchors_give_the_same_result(spark):
     assert found[0] == found[1] and len(found[0]) == 60
 
 
+@pytest.mark.parametrize("largest", [1, 8192])
+def test_rows_with_ids_are_those_of_a_join(spark, largest):
+    table = spark.createDataFrame([(k, f"text {k}") for k in [*range(-50, 9000), 7, None]], "id long, text string")
+    ids = spark.range(0, 60_000, 7).select(F.col("id"))
+    got = Counter(r.id for r in rows_with_ids(table, ids, "id", largest).collect())
+    assert got == Counter([*range(0, 9000, 7), 7])
+    assert rows_with_ids(table, ids.limit(0), "id").count() == 0
+
+
 def test_no_rows_leave_nothing(no_rows):
     assert remove_repeated_strings(no_rows).count() == remove_recurring_passages(no_rows).count() == 0
 
