@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.sources.storage import shared_root
@@ -44,13 +44,20 @@ def running_before(
     order: Sequence[Column | str],
     values: dict[str, Column],
     parts: int | None = None,
+    largest: bool = False,
 ) -> DataFrame:
     """Add ``<name>_before``: the sum of each value over all rows earlier in the order.
 
     Rows are ordered by ``order`` within each ``by`` group; ``order`` must be
     a total order for ties to be resolved deterministically.  Each value
-    column is also kept as ``<name>``.
+    column is also kept as ``<name>``.  With ``largest`` it is the largest
+    earlier value instead of the sum, and null where there is none.
     """
+    total = F.max if largest else F.sum
+
+    def so_far(column: str, window: WindowSpec) -> Column:
+        return total(column).over(window) if largest else F.coalesce(total(column).over(window), F.lit(0))
+
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     keyed = df.withColumns(values)
     ranged = keyed.repartitionByRange(_parts(df, parts), *[F.col(b) for b in by], *order_cols)
@@ -59,16 +66,16 @@ def running_before(
     ranged = ranged.checkpoint(eager=True)
     in_slice = Window.partitionBy(PART, *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({
-        f"{name}_local": F.coalesce(F.sum(F.col(name)).over(in_slice), F.lit(0)) for name in values
+        f"{name}_local": so_far(name, in_slice) for name in values
     })
-    slice_totals = ranged.groupBy(PART, *by).agg(*[F.sum(F.col(name)).alias(f"{name}_slice") for name in values])
+    slice_totals = ranged.groupBy(PART, *by).agg(*[total(name).alias(f"{name}_slice") for name in values])
     earlier = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
-        PART, *by, *[F.coalesce(F.sum(f"{name}_slice").over(earlier), F.lit(0)).alias(f"{name}_offset") for name in values]
+        PART, *by, *[so_far(f"{name}_slice", earlier).alias(f"{name}_offset") for name in values]
     )
     joined = local.join(offsets, [PART, *by], "inner")
     return joined.withColumns({
-        f"{name}_before": F.col(f"{name}_local") + F.col(f"{name}_offset") for name in values
+        f"{name}_before": F.greatest(f"{name}_local", f"{name}_offset") if largest else F.col(f"{name}_local") + F.col(f"{name}_offset") for name in values
     }).drop(PART, *[f"{n}_local" for n in values], *[f"{n}_offset" for n in values])
 
 

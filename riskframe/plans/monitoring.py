@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import contract
+from riskframe.operators import explanations as X
 from riskframe.operators import labels as L
 from riskframe.operators import rollouts as RO
 from riskframe.operators.ranking import rank_auc
@@ -171,3 +172,15 @@ def drift_by_version(spark: SparkSession, data_dir: str, warn: float = contract.
     drift = D.drift_between(both, F.col("side"), by=version, names=("risk_score",), warn=warn, critical=critical)
     counts = both.groupBy(*version).agg(F.count_if(F.col("side") == D.REFERENCE).alias("training_rows"), F.count_if(F.col("side") == D.CURRENT).alias("live_rows"))
     return counts.join(drift.select(*version, "psi", "status"), version, "left")
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str, as_of: datetime | None = None, window_days: int = 7) -> DataFrame:
+    """How far each feature has moved since training, and what that does to each version's scores: the reasons behind a performance alert."""
+    decisions, events = _tables(spark, data_dir)
+    recent = L.recently_labelled(events, as_of=as_of or data_clock(events), window_days=window_days)
+    return X.feature_importance(decisions, recent, read_table(spark, data_dir, "risk_models"))
+
+
+def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three transaction fields that raised the score of each review decision most."""
+    return X.reason_codes(*_tables(spark, data_dir), read_table(spark, data_dir, "risk_models"))
