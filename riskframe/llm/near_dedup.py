@@ -10,18 +10,20 @@ the whole multisets.
 Texts with equal multisets are one node from the start.  In each bucket of a
 band all nodes are first compared with the most central one, which meets most
 others over all buckets, so a group of near copies costs as many comparisons
-as it has members.  Nodes that are connected by then need no further
+as it has members.  Pairs whose signatures differ too much are passed over
+before their texts are fetched.  Nodes that are connected by then need no further
 comparison.  Nodes that still share a bucket with another component are mostly
-different texts around a common passage; they are compared where they share
-one of their rare shingles, so common passages don't bring all texts together.
-Texts that consist of common shingles but for a small part, such as heavily
-edited copies of one page, are compared with all others of their kind, block by block.
+different texts around a common passage.  They get a longer signature, whose
+narrow bands seldom bring such texts together, and are compared where they
+share one.  Where very many texts share a narrow band, such as heavily edited
+copies of one page, they are compared with all others of their kind, block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,10 @@ from riskframe.llm.components import connected_components
 from riskframe.operators.ranking import running_before
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-NODE_TYPES = pa.schema([("doc_id", pa.int64()), ("print", pa.binary()), ("bands", pa.list_(pa.int64()))])
+NODE_TYPES = pa.schema([("doc_id", pa.int64()), ("print", pa.binary()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
+
+#: Components in each narrow band, and texts that are compared pair by pair where they share one.
+NARROW_ROWS, FEW = 10, 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -134,42 +139,59 @@ def _occurrences(text: str, words: int) -> np.ndarray:
     return mix(np.repeat(found, counts) + number.astype(np.uint64) * GOLDEN)
 
 
-def _sharing_rare_shingles(nodes: DataFrame, least: float, words: int) -> tuple[DataFrame, DataFrame]:
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One byte for each component: equal components have equal bytes, others in one case of 256."""
+    return mix(signature.view(np.uint64)).astype(np.uint8)
+
+
+def least_agreement(size: int, least: float, missed: float = 1e-6) -> int:
+    """In how many of ``size`` components texts of similarity ``least`` agree, but for a part ``missed`` of them."""
+    below, k = 0.0, 0
+    while (below := below + comb(size, k) * least**k * (1 - least) ** (size - k)) <= missed:
+        k += 1
+    return k
+
+
+def _promising(pairs: DataFrame, sketched: DataFrame, enough: int) -> DataFrame:
+    """Those of the pairs ``high, low`` whose ``node, sketch`` rows agree in ``enough`` components."""
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for k in (2, 3))
+                yield batch.select([0, 1]).filter(pa.array((a == b).sum(1) >= enough))
+
+    both = pairs.join(sketched.toDF("high", "a"), "high").join(sketched.toDF("low", "b"), "low")
+    return both.select("high", "low", "a", "b").mapInArrow(agree, "high long, low long").distinct()
+
+
+def narrow_bands(least: float, missed: float = 2e-6) -> int:
+    """How many narrow bands it takes until texts of similarity ``least`` share one, but for a part ``missed`` of them."""
+    return int(np.ceil(np.log(missed) / np.log1p(-(least**NARROW_ROWS)))) if least < 1 else 1
+
+
+def _sharing_narrow_bands(nodes: DataFrame, least: float, words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pairs ``high, low`` of ``node, component, text`` rows that may be similar enough, of different components.
 
-    Similar texts share the part ``least`` of each one's shingles.  So in any
-    common order of shingles they share one of the first part 1 - ``least``.
-    Shingles of more than 20 nodes and a thousandth of all come last in that
-    order and bring no texts together; there are at most a thousand times as
-    many as in a mean text.  Two similar texts can be missing from the pairs
-    only if the first part of both reaches into these common shingles.  Such
-    ``node, component`` rows are returned as well.
+    A band that ``FEW`` rows or less share brings each two of them together.
+    The ``node, component`` rows of larger ones are returned apart, with the
+    ``band, node`` rows that say where they meet.
     """
+    bands = narrow_bands(least)
 
-    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            found = [_occurrences(t, words) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
-
-    common = nodes.select("text").mapInArrow(every, "shingle long").groupBy("shingle").count().where(F.col("count") > max(20, nodes.count() // 1000))
-    frequent = np.sort(np.array([r["shingle"] for r in common.select("shingle").collect()], np.int64).view(np.uint64))
+            hashed = band_hashes(signatures([shingles(t, words) for t in batch.column(2).to_pylist()], bands * NARROW_ROWS), NARROW_ROWS)
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), bands))
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(rows) for k in (0, 1)), pa.array(hashed.ravel())], ["node", "component", "band"])
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 64):
-            kept, crowded = [], []
-            for text in batch.column(2).to_pylist():
-                found = _occurrences(text, words)
-                rare = np.sort(found[frequent[np.searchsorted(frequent[:-1], found)] != found]) if len(frequent) else np.sort(found)
-                part = len(found) - int(np.ceil(least * len(found) - 1e-9)) + 1
-                kept.append(rare[:part])
-                crowded.append(len(rare) < part)
-            rows = np.concatenate([np.repeat(np.arange(len(kept)), [len(k) for k in kept]), np.flatnonzero(crowded)])
-            shingle = pa.concat_arrays([pa.array(np.concatenate(kept).view(np.int64)), pa.nulls(sum(crowded), pa.int64())])
-            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(rows)) for k in (0, 1)), shingle], ["node", "component", "shingle"])
-
-    rare = as_table(nodes.select("node", "component", "text").mapInArrow(first, "node long, component long, shingle long"), "near_dedup")
-    met = rare.join(rare.toDF("other", "other_component", "shingle"), "shingle").where("node > other and component <> other_component")
-    return met.select(F.col("node").alias("high"), F.col("other").alias("low")).distinct(), rare.where("shingle is null").select("node", "component")
+    held = as_table(nodes.select("node", "component", "text").mapInArrow(narrow, "node long, component long, band long"), "near_dedup")
+    mixed = held.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band", "n")
+    met = as_table(held.join(mixed, "band"), "near_dedup")
+    few = met.where(F.col("n") <= FEW).select("band", "node", "component")
+    pairs = few.join(few.toDF("band", "other", "other_component"), "band").where("node > other and component <> other_component")
+    many = met.where(F.col("n") > FEW)
+    return pairs.select(F.col("node").alias("high"), F.col("other").alias("low")).distinct(), many.select("node", "component").distinct(), many.select("band", "node")
 
 
 def _shared_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -248,11 +270,13 @@ def near_duplicates(
         for batch in slices(batches):
             counted = [shingles(t, words) for t in batch.column(1).to_pylist()]
             prints = [xxhash.xxh3_128_digest(s.tobytes() + c.tobytes()) for s, c in counted]
-            hashed = band_hashes(signatures(counted, bands * band_rows), band_rows)
+            signature = signatures(counted, bands * band_rows)
+            hashed = band_hashes(signature, band_rows)
             flat = pa.ListArray.from_arrays(np.arange(0, hashed.size + 1, bands, dtype=np.int32), hashed.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.binary()), flat], schema=NODE_TYPES)
+            sketch = pa.array([row.tobytes() for row in sketches(signature)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.binary()), flat, sketch], schema=NODE_TYPES)
 
-    signed = as_table(source.mapInArrow(sign, "doc_id long, print binary, bands array<long>"), "near_dedup")
+    signed = as_table(source.mapInArrow(sign, "doc_id long, print binary, bands array<long>, sketch binary"), "near_dedup")
     known = signed.where("doc_id is not null")
     nodes = as_table(known.groupBy("print").agg(F.min("doc_id").alias("node")), "near_dedup")
     copies = known.join(nodes, "print").select("doc_id", "node", "bands")
@@ -262,8 +286,10 @@ def near_duplicates(
     central = shared.groupBy("node").agg(F.sum("n").alias("met"))
     pivots = shared.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("pivot"))
     met = shared.join(pivots, "band").where("node <> pivot")
-    pairs = as_table(met.select(F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")).distinct(), "near_dedup")
-    involved = as_table(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct(), "near_dedup")
+    involved = as_table(central.select(F.col("node").alias("doc_id")), "near_dedup")
+    sketched = as_table(known.select(F.col("doc_id").alias("node"), "print", "sketch").join(nodes, ["print", "node"]).select("node", "sketch").distinct(), "near_dedup")
+    pairs = met.select(F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")).distinct()
+    pairs = as_table(_promising(pairs, sketched, least_agreement(bands * band_rows, least)), "near_dedup")
     texts = as_table(rows_with_ids(source, involved, "doc_id"), "near_dedup")
     links = as_table(_verified(pairs, texts, least, words), "near_dedup")
 
@@ -271,8 +297,8 @@ def near_duplicates(
     mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
     rest = placed.join(mixed, "band").groupBy("node").agg(F.min("component").alias("component"))
     left = as_table(texts.join(rest, F.col("doc_id") == F.col("node")).select("node", "component", "text"), "near_dedup")
-    across, crowded = _sharing_rare_shingles(left, least, words)
-    more = _verified(across.join(pairs, ["high", "low"], "left_anti"), texts, least, words).unionByName(_links_among(crowded, shared, texts, least, words))
+    across, crowded, places = _sharing_narrow_bands(left, least, words)
+    more = _verified(across.join(pairs, ["high", "low"], "left_anti"), texts, least, words).unionByName(_links_among(crowded, places, texts, least, words))
 
     copied = known.join(nodes, "print").where("doc_id > node").select(F.col("doc_id").alias("high"), F.col("node").alias("low"))
     groups = connected_components(links.unionByName(more).unionByName(copied))

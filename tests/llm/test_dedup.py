@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.llm import near_dedup
 from riskframe.llm.common import rows_with_ids
 from riskframe.llm.exact_dedup import CuckooIndex, exact_duplicates
 from riskframe.llm.near_dedup import near_duplicates, shingles, signatures, similarity
@@ -99,6 +100,15 @@ def test_copies_around_the_least_similarity_are_all_compared(spark):
     assert got == dict(enumerate(group))
 
 
+def test_texts_around_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verified = [], near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    docs = [(100 * k + j, f"{prose(260, 50 + k)} {prose(190, 1000 + 100 * k + j)}") for k in range(6) for j in range(20)]
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i for i, _ in docs}
+    assert sum(compared) < 300
+
+
 def _left(items: list, length: int) -> list[tuple[int, list]]:
     """For each sequence how much a window that occurs twice covers, and the rest."""
     seen = Counter(tuple(x[k : k + length]) for x in items for k in range(len(x) - length + 1))
