@@ -35,9 +35,18 @@ END = b"\xff"
 WORDS = "block long, phrases binary, size int, groups array<struct<lang: string, phrase: string, n: int>>"
 LONGER = "block long, phrases binary, size int, groups array<struct<head: long, tail: long, n: int>>"
 
+#: What a block without neighbouring frequent phrases gives.
+NO_BLOCKS = pa.schema([
+    ("block", pa.int64()), ("phrases", pa.binary()), ("size", pa.int32()),
+    ("groups", pa.list_(pa.struct([("head", pa.int64()), ("tail", pa.int64()), ("n", pa.int32())]))),
+]).empty_table()
+
 #: Up to so many frequent phrases are sent to every task, which finds those of its blocks by itself; more are joined by shuffling.
 SENT = 300_000
 
+#: Blocks that a task reads at a time; by default it would be all those of a file.
+BLOCKS_READ = 4
+
 
 def _row(block: int, phrases: np.ndarray, n: np.ndarray, **known: pa.Array) -> pa.RecordBatch:
     """One block of a relation: the number of the phrase at each position, compressed, and what is known of each phrase."""
@@ -98,43 +107,43 @@ def _identity(first: pa.Array, second: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(first, second, " ")  # words hold no blank
 
 
-def _longer_relation(frequent: Broadcast | None):
-    """Merge-joins each block's frequent occurrences with themselves on adjacent positions.
+def _longer(block: pa.Table | pa.RecordBatch, ids: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Merge-joins the occurrences of a block's frequent phrases, given by number and key, with themselves on adjacent positions."""
+    phrases = np.frombuffer(pa.decompress(block.column(1)[0].as_py(), block.column(2)[0].as_py(), codec="zstd"), "<i4")
+    place = np.full(max(phrases.max(initial=0), ids.max(initial=0)) + 2, -1)  # the last place is that of positions without a phrase
+    place[ids] = np.arange(len(ids))
+    held = place[phrases]
+    first = np.flatnonzero((held[:-1] >= 0) & (held[1:] >= 0))
+    pairs, numbers, n = np.unique(held[first] * len(ids) + held[first + 1], return_inverse=True, return_counts=True)
+    longer = np.full(len(phrases), -1, np.int32)
+    longer[first] = numbers
+    if len(pairs):
+        yield _row(block.column(0)[0].as_py(), longer, n, head=pa.array(keys[pairs // len(ids)]), tail=pa.array(keys[pairs % len(ids)]))
 
-    A block comes with its groups, to be looked up in ``frequent``, or with the
-    numbers and keys of its frequent phrases.
-    """
+
+def _with_sent(frequent: Broadcast):
+    """Looks each block's groups up in ``frequent``."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identities, every = frequent.value
         for batch in slices(batches, 1):
-            phrases = np.frombuffer(pa.decompress(batch.column(1)[0].as_py(), batch.column(2)[0].as_py(), codec="zstd"), "<i4")
-            known = batch.column(3).flatten().flatten()
-            if frequent is None:
-                ids, keys = (part.to_numpy() for part in known)
-            else:
-                identities, every = frequent.value
-                found = pc.index_in(_identity(*known[:2]), value_set=identities).fill_null(-1).to_numpy()
-                ids = np.flatnonzero(found >= 0)
-                keys = every[found[ids]]
-            place = np.full(max(phrases.max(initial=0), ids.max(initial=0)) + 2, -1)  # the last place is that of positions without a phrase
-            place[ids] = np.arange(len(ids))
-            held = place[phrases]
-            first = np.flatnonzero((held[:-1] >= 0) & (held[1:] >= 0))
-            pairs, numbers, n = np.unique(held[first] * len(ids) + held[first + 1], return_inverse=True, return_counts=True)
-            longer = np.full(len(phrases), -1, np.int32)
-            longer[first] = numbers
-            if len(pairs):
-                yield _row(batch.column(0)[0].as_py(), longer, n, head=pa.array(keys[pairs // len(ids)]), tail=pa.array(keys[pairs % len(ids)]))
+            found = pc.index_in(_identity(*batch.column(3).flatten().flatten()[:2]), value_set=identities).fill_null(-1).to_numpy()
+            ids = np.flatnonzero(found >= 0)
+            yield from _longer(batch, ids, every[found[ids]])
 
     return join
 
 
+def _with_numbered(block: pa.Table, kept: pa.Table) -> pa.Table:
+    """One block and the ``owner, id, key`` rows of its frequent phrases."""
+    found = list(_longer(block, kept.column(1).to_numpy(), kept.column(2).to_numpy())) if kept.num_rows else []
+    return pa.Table.from_batches(found) if found else NO_BLOCKS
+
+
 @contextmanager
-def _block_by_block(spark: SparkSession) -> Iterator[None]:
-    """Blocks are large rows: send each to Python by itself, not all of a partition at once."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def _set(spark: SparkSession, name: str, value: int) -> Iterator[None]:
     before = spark.conf.get(name)
-    spark.conf.set(name, "1")
+    spark.conf.set(name, str(value))
     try:
         yield
     finally:
@@ -142,16 +151,23 @@ def _block_by_block(spark: SparkSession) -> Iterator[None]:
 
 
 def _extended(relation: DataFrame, frequent: DataFrame, by: list[str]) -> DataFrame:
-    """The relation of phrases one word longer, from a semi-join of the occurrences with the frequent phrases."""
+    """The relation of phrases one word longer, from a semi-join of the occurrences with the frequent phrases.
+
+    Blocks are large rows: each goes to Python by itself, not all of a
+    partition at once.  Frequent phrases that are joined by shuffling reach
+    their block as rows, so no task holds those of several blocks.
+    """
     frequent = frequent.select(*by, "key")
     if frequent.count() <= SENT:
         table = frequent.toArrow().combine_chunks()
         first, second, keys = (pa.concat_arrays(table.column(k).chunks or [pa.array([], table.schema.field(k).type)]) for k in range(3))
         sent = relation.sparkSession.sparkContext.broadcast((_identity(first, second), keys.to_numpy()))
-        return relation.mapInArrow(_longer_relation(sent), LONGER)
+        with _set(relation.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+            return as_table(relation.mapInArrow(_with_sent(sent), LONGER), "occurrences")
     numbered = relation.select("block", F.posexplode("groups").alias("id", "group")).select("block", "id", *(F.col("group")[c].alias(c) for c in by))
-    kept = numbered.join(frequent, by).groupBy("block").agg(F.collect_list(F.struct("id", "key")).alias("kept"))
-    return relation.select("block", "phrases", "size").join(kept, "block").mapInArrow(_longer_relation(None), LONGER)
+    kept = numbered.join(frequent, by).select(F.col("block").alias("owner"), "id", "key")
+    longer = relation.select("block", "phrases", "size").groupBy("block").cogroup(kept.groupBy("owner")).applyInArrow(_with_numbered, LONGER)
+    return as_table(longer, "occurrences")
 
 
 def _parts(phrase: str, first, size) -> F.Column:
@@ -188,17 +204,18 @@ def collocations(
         return relation.select(F.inline("groups")).groupBy(*by).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
     key = F.monotonically_increasing_id().alias("key")
-    counted, by = as_table(frequent("lang", "phrase").select(key, "lang", "phrase", "a"), "phrases"), ["lang", "phrase"]
-    every = counted.withColumn("size", F.lit(1))
-    for size in range(2, longest + 1):
-        with _block_by_block(docs.sparkSession):
-            relation = as_table(_extended(relation, counted, by), "occurrences")
-        by = ["head", "tail"]
-        heads = counted.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("begins"))
-        tails = counted.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("ends"))
-        phrase = F.concat_ws(" ", "begins", "ends").alias("phrase")
-        counted = as_table(frequent(*by).join(heads, "head").join(tails, "tail").select(key, *by, "lang", phrase, "a"), "phrases")
-        every = every.unionByName(counted.drop(*by).withColumn("size", F.lit(size)))
+    with _set(docs.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", BLOCKS_READ):
+        words = as_table(words, "phrases")
+        counted, by = as_table(frequent("lang", "phrase").select(key, "lang", "phrase", "a"), "phrases"), ["lang", "phrase"]
+        every = counted.withColumn("size", F.lit(1))
+        for size in range(2, longest + 1):
+            relation = _extended(relation, counted, by)
+            by = ["head", "tail"]
+            heads = counted.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("begins"))
+            tails = counted.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("ends"))
+            phrase = F.concat_ws(" ", "begins", "ends").alias("phrase")
+            counted = as_table(frequent(*by).join(heads, "head").join(tails, "tail").select(key, *by, "lang", phrase, "a"), "phrases")
+            every = every.unionByName(counted.drop(*by).withColumn("size", F.lit(size)))
     every = every.drop("key")
     candidates = every.where("size > 1")
 

@@ -52,6 +52,17 @@ def test_collocations_equal_a_count_of_all_phrases(spark, no_rows, monkeypatch,
     assert collocations(no_rows.withColumn("lang", F.lit("x"))).count() == 0
 
 
+def test_frequent_phrases_reach_their_blocks_as_rows(spark, monkeypatch):
+    def gathered(*_):
+        raise AssertionError("lists of several blocks would meet in one task")
+
+    monkeypatch.setattr("riskframe.llm.collocations.SENT", 0)
+    monkeypatch.setattr("riskframe.llm.collocations.F.collect_list", gathered)
+    docs = spark.createDataFrame([("x", "far off now. off")] * 30, "lang string, text string")
+    found = collocations(docs, least=30, block_words=20).collect()
+    assert [(r.phrase, r.a) for r in found] == [("far off now", 30)]
+
+
 def test_scores_are_exact_for_all_sizes_of_numbers():
     pick = np.random.default_rng(1)
     for size in (1, 100, 1 << 20):
