@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskframe.llm.common import as_table
+from riskframe.llm.common import as_table, only_kept
 from riskframe.llm.exact_dedup import exact_duplicates
 from riskframe.llm.jobs import END_OF_DOCUMENT, vocabulary
 from riskframe.llm.near_dedup import near_duplicates
@@ -25,20 +25,14 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return judge_quality(docs, carry=docs.columns).where("kept").select("document.*")
 
 
-def _only_kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """One row for each kept id; rows without an id are told apart by their text."""
-    kept = judged.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
-
-
 def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only_kept(docs, exact_duplicates(docs))
+    return only_kept(docs, exact_duplicates(docs))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _only_kept(docs, near_duplicates(docs))
+    return only_kept(docs, near_duplicates(docs))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

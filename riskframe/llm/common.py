@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from riskframe.sources.storage import run_folder
 
@@ -36,6 +36,13 @@ def as_table(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _has_bit(bits: str, place: Column) -> Column:
+    """Whether the bit of ``place`` is set in a bitmap of 4 KiB."""
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(bits, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (bit % 8).cast("int")) == 1
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str, largest: int = 8192) -> DataFrame:
     """The ``rows`` whose ``key`` is among the different values of the stored table ``ids``, with few others shuffled.
 
@@ -46,7 +53,27 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str, largest: int = 8192
     parts = min(largest, ids.count() // 2048 + 1)
     place = F.pmod(F.xxhash64(key), F.lit(parts * 32768)) + 1
     bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    likely = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    likely = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("part")).where(_has_bit("bits", place))
     return likely.select(*rows.columns).join(ids, key, "left_semi")
+
+
+def only_kept(docs: DataFrame, judged: DataFrame, largest: int = 8192) -> DataFrame:
+    """One row for each id that ``judged`` keeps; rows without an id are told apart by their text.
+
+    ``judged`` has ``doc_id, kept`` for every row of ``docs``.  Ids are hashed
+    to places, 16 for each id up to ``largest`` times 32,768.  Where all ids of a
+    place are kept and occur once, their rows stay as they are; where none is
+    kept, they go.  Only the rows of other places are shuffled with their texts.
+    """
+    ids = as_table(judged.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept")), "only_kept")
+    parts = min(largest, ids.count() // 2048 + 1)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(parts * 32768)) + 1
+    clear = F.col("kept") & (F.col("n") == 1) & F.col("doc_id").isNotNull()
+    places = ids.groupBy(place.alias("_place")).agg(F.bool_and(clear).alias("_clear"), F.bool_or("kept").alias("_kept"))
+    bit = F.bitmap_bit_position("_place")
+    bitmaps = places.where("_kept").groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(
+        F.bitmap_construct_agg(F.when(F.col("_clear"), bit)).alias("_stay"), F.bitmap_construct_agg(F.when(~F.col("_clear"), bit)).alias("_open"))
+    marked = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("_part"))
+    kept = ids.where("kept").select(F.col("doc_id").alias("_kept_id"))
+    unclear = marked.where(_has_bit("_open", place)).select(*docs.columns).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    return marked.where(_has_bit("_stay", place)).select(*docs.columns).unionByName(unclear.dropDuplicates(["doc_id", "text"]))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm import near_dedup
-from riskframe.llm.common import rows_with_ids
+from riskframe.llm.common import only_kept, rows_with_ids
 from riskframe.llm.exact_dedup import CuckooIndex, exact_duplicates
 from riskframe.llm.near_dedup import near_duplicates, shingles, signatures, similarity
 from riskframe.llm.phrase_dedup import remove_recurring_passages
@@ -109,6 +109,15 @@ def test_texts_around_a_common_passage_are_not_compared_pair_by_pair(spark, monk
     assert sum(compared) < 300
 
 
+@pytest.mark.parametrize("largest", [1, 8192])
+def test_rows_of_kept_ids_stay_once(spark, largest):
+    docs = [(k, f"text {k}") for k in range(3000)] + [(7, "text 7"), (7, "other"), (8, "text 8"), (None, "a"), (None, "a"), (None, "b")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    judged = frame.select("doc_id", F.coalesce(F.col("doc_id") % 3 != 2, F.lit(True)).alias("kept"))
+    want = {d for d in docs if d[0] is None or d[0] % 3 != 2}
+    assert Counter(map(tuple, only_kept(frame, judged, largest).collect())) == Counter(want)
+
+
 def _left(items: list, length: int) -> list[tuple[int, list]]:
     """For each sequence how much a window that occurs twice covers, and the rest."""
     seen = Counter(tuple(x[k : k + length]) for x in items for k in range(len(x) - length + 1))
