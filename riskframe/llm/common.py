@@ -49,12 +49,14 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str, largest: int = 8192
     A bitmap of hashed ids, with 16 bits for each, goes to all tasks and stops
     most other rows before the join.  It has at most ``largest`` parts of 4 KiB;
     with more ids than that serves, it stops fewer rows and the result is the same.
+    The last join is an inner one: Spark would move a semi-join below the bitmap
+    and shuffle all rows for it.
     """
     parts = min(largest, ids.count() // 2048 + 1)
     place = F.pmod(F.xxhash64(key), F.lit(parts * 32768)) + 1
     bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     likely = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("part")).where(_has_bit("bits", place))
-    return likely.select(*rows.columns).join(ids, key, "left_semi")
+    return likely.select(*rows.columns).join(ids.select(key).distinct(), key).select(*rows.columns)
 
 
 def only_kept(docs: DataFrame, judged: DataFrame, largest: int = 8192) -> DataFrame:
@@ -63,7 +65,8 @@ def only_kept(docs: DataFrame, judged: DataFrame, largest: int = 8192) -> DataFr
     ``judged`` has ``doc_id, kept`` for every row of ``docs``.  Ids are hashed
     to places, 16 for each id up to ``largest`` times 32,768.  Where all ids of a
     place are kept and occur once, their rows stay as they are; where none is
-    kept, they go.  Only the rows of other places are shuffled with their texts.
+    kept, they go.  Only the rows of other places are shuffled with their texts,
+    so they too meet the kept ids in an inner join.
     """
     ids = as_table(judged.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept")), "only_kept")
     parts = min(largest, ids.count() // 2048 + 1)
@@ -75,5 +78,5 @@ def only_kept(docs: DataFrame, judged: DataFrame, largest: int = 8192) -> DataFr
         F.bitmap_construct_agg(F.when(F.col("_clear"), bit)).alias("_stay"), F.bitmap_construct_agg(F.when(~F.col("_clear"), bit)).alias("_open"))
     marked = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("_part"))
     kept = ids.where("kept").select(F.col("doc_id").alias("_kept_id"))
-    unclear = marked.where(_has_bit("_open", place)).select(*docs.columns).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    unclear = marked.where(_has_bit("_open", place)).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id"))).select(*docs.columns)
     return marked.where(_has_bit("_stay", place)).select(*docs.columns).unionByName(unclear.dropDuplicates(["doc_id", "text"]))

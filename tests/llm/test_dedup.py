@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm import near_dedup
-from riskframe.llm.common import only_kept, rows_with_ids
+from riskframe.llm.common import as_table, only_kept, rows_with_ids
 from riskframe.llm.exact_dedup import CuckooIndex, exact_duplicates
 from riskframe.llm.near_dedup import near_duplicates, shingles, signatures, similarity
 from riskframe.llm.phrase_dedup import remove_recurring_passages
@@ -164,6 +164,19 @@ def test_rows_with_ids_are_those_of_a_join(spark, largest):
     assert rows_with_ids(table, ids.limit(0), "id").count() == 0
 
 
+def test_bitmaps_stop_rows_before_the_shuffle(spark, capsys):
+    """Ids too many to broadcast are joined by shuffling, which only the rows left by the bitmap may reach."""
+    docs = as_table(spark.range(500).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")), "test")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (rows_with_ids(docs, docs.select("doc_id").limit(50), "doc_id"), only_kept(docs, docs.select("doc_id", F.lit(True).alias("kept")))):
+            found.explain()
+            plan = capsys.readouterr().out
+            assert 0 < plan.rindex("SortMergeJoin") < plan.rindex("BroadcastHashJoin")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_no_rows_leave_nothing(no_rows):
     assert remove_repeated_strings(no_rows).count() == remove_recurring_passages(no_rows).count() == 0
 
