@@ -5,6 +5,7 @@ whole history, which for a busy customer is more than one task can hold.
 Here a transaction instead adds one to the count when it begins to matter and
 takes it off when it ends to, and ``running_before`` sums these changes over
 slices of the global order, so that a customer may span any number of tasks.
+Only ids and times take part in this; the events get their counts at the end.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import running_before
+from riskframe.sources import storage
 
 KEY = ("customer_token", "transaction_id")
 
@@ -39,20 +41,18 @@ def customer_history(events: DataFrame, notices: DataFrame, *, span: timedelta =
     often it is stored or noted, and nothing at or after the event counts.
     """
     length = int(span.total_seconds() * 1_000_000)
-    times = Window.partitionBy(*KEY).orderBy("_at")
-    rows = events.withColumn("_at", F.unix_micros("event_time")).withColumns({
-        "_earlier": F.max("_at").over(times.rangeBetween(Window.unboundedPreceding, -1)),
-        "_later": F.min("_at").over(times.rangeBetween(1, Window.unboundedFollowing)),
-        "_first": F.min("_at").over(Window.partitionBy(*KEY)),
-    })
-    stored = rows.select(*KEY, "_at", "_later", "_first").distinct()
+    transaction = Window.partitionBy(*KEY)
+    times = transaction.orderBy("_at")
+    stored = events.select(*KEY, F.unix_micros("event_time").alias("_at")).distinct().withColumns({
+        "_earlier": F.lag("_at").over(times), "_later": F.lead("_at").over(times), "_first": F.min("_at").over(transaction)})
+    stored = storage.stored(stored, "customer_history")
     fraud = stored.filter(F.col("_at") == F.col("_first")).join(known_fraud(notices), "transaction_id").select(
         *KEY, F.greatest("since", "_first").alias("since"), "until").filter(F.col("until").isNull() | (F.col("since") < F.col("until")))
 
     # A transaction stored at several times is itself no other one: take off what it adds to its own later rows.
     again = stored.filter(F.col("_at") > F.col("_first")).select(*KEY, "_at").join(fraud, list(KEY))
     again = again.filter((F.col("since") < F.col("_at")) & (F.col("until").isNull() | (F.col("_at") <= F.col("until"))))
-    rows = rows.join(again.select(*KEY, "_at", F.lit(1).alias("_own_fraud")).distinct(), [*KEY, "_at"], "left").withColumn(
+    rows = stored.join(again.select(*KEY, "_at", F.lit(1).alias("_own_fraud")).distinct(), [*KEY, "_at"], "left").withColumn(
         "_own_recent", F.coalesce((F.col("_at") - F.col("_earlier") <= length).cast("int"), F.lit(0)))
 
     def change(df: DataFrame, at: Column, recent: int, known: int) -> DataFrame:
@@ -64,13 +64,17 @@ def customer_history(events: DataFrame, notices: DataFrame, *, span: timedelta =
     changes = changes.groupBy("customer_token", "_at").agg(F.sum("_recent").alias("_recent"), F.sum("_known").alias("_known"))
 
     # At equal times events come first, as changes count only for what is later.
-    row = F.struct(*events.columns, "_own_recent", "_own_fraud").alias("_row")
-    points = rows.select("customer_token", "_at", row, F.lit(0).cast("long").alias("_recent"), F.lit(0).cast("long").alias("_known"))
+    none = F.lit(0).cast("long")
+    points = rows.select(*KEY, "_at", "_own_recent", "_own_fraud", F.lit(True).alias("_event"), none.alias("_recent"), none.alias("_known"))
     summed = running_before(points.unionByName(changes, allowMissingColumns=True), by=["customer_token"],
-                            order=["_at", F.col("_row").isNull()], values={"_recent": F.col("_recent"), "_known": F.col("_known")})
-    return summed.filter(F.col("_row").isNotNull()).select("_row.*", "_recent_before", "_known_before").select(
-        *events.columns, (F.col("_recent_before") - F.col("_own_recent")).alias("velocity_computed"),
+                            order=["_at", F.col("_event").isNull()], values={"_recent": F.col("_recent"), "_known": F.col("_known")})
+    counts = summed.filter("_event").select(
+        F.col("customer_token").alias("_customer"), F.col("transaction_id").alias("_transaction"), "_at",
+        (F.col("_recent_before") - F.col("_own_recent")).alias("velocity_computed"),
         (F.col("_known_before") - F.coalesce("_own_fraud", F.lit(0))).alias("chargebacks_computed"))
+    same = (F.col("customer_token") == F.col("_customer")) & F.col("transaction_id").eqNullSafe(F.col("_transaction")) & (
+        F.unix_micros("event_time").eqNullSafe(F.col("_at")))
+    return events.join(counts, same).select(*events.columns, "velocity_computed", "chargebacks_computed")
 
 
 def velocity_check(events: DataFrame, notices: DataFrame) -> DataFrame:

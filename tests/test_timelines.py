@@ -39,6 +39,16 @@ def test_customer_history_counts_each_other_transaction_once(spark):
     assert len(rows) == len(events)
 
 
+def test_running_counts_hold_no_other_columns_of_the_events(spark, monkeypatch):
+    summed, running_before = [], history.running_before
+    monkeypatch.setattr(history, "running_before", lambda rows, **order: summed.append(rows.schema.simpleString()) or running_before(rows, **order))
+    events = spark.createDataFrame([("a", "c", hours(0), "x"), ("b", "c", hours(0.5), "y"), ("b", "c", hours(0.5), "z")],
+                                   "transaction_id string, customer_token string, event_time timestamp, payload string")
+    notices = spark.createDataFrame([], "notice_id long, transaction_id string, label int, received_at timestamp")
+    assert {(r.payload, r.velocity_computed) for r in history.customer_history(events, notices).collect()} == {("x", 0), ("y", 1), ("z", 1)}
+    assert len(summed) == 1 and "payload" not in summed[0]
+
+
 def audited(spark, promotions: list[tuple], decisions: list[tuple]) -> dict:
     models = spark.createDataFrame([("m", "1", "v", "a"), ("m", "1", "v", "a"), ("m", "2", "v", "b")], "model_name string, model_version string, feature_schema_version string, data_sha256 string")
     rows = spark.createDataFrame(decisions, "request_id string, model_name string, model_version string, risk_score double, decision string, decided_at timestamp")
