@@ -11,6 +11,11 @@ without a phrase, so that neighbours always stand in one piece.  Blocks number
 their phrases, and only a block's different phrases, with their counts, are
 shuffled: a phrase adds at most one row for each block, however common it is.
 From two words on, a phrase is known by the two that it joins.
+
+Most neighbours of frequent phrases are rare together.  So before a relation is
+built, its occurrences are counted by a hash of their phrase, in a table of small
+numbers.  A phrase whose hash is rare is rare itself and gets no rows; the others
+are counted exactly.
 """
 
 from __future__ import annotations
@@ -35,11 +40,10 @@ END = b"\xff"
 WORDS = "block long, phrases binary, size int, groups array<struct<lang: string, phrase: string, n: int>>"
 LONGER = "block long, phrases binary, size int, groups array<struct<head: long, tail: long, n: int>>"
 
-#: What a block without neighbouring frequent phrases gives.
-NO_BLOCKS = pa.schema([
-    ("block", pa.int64()), ("phrases", pa.binary()), ("size", pa.int32()),
-    ("groups", pa.list_(pa.struct([("head", pa.int64()), ("tail", pa.int64()), ("n", pa.int32())]))),
-]).empty_table()
+NUMBERED = "block long, phrases binary, size int, ids array<int>, keys array<long>"
+
+#: What a block without frequent phrases gives.
+NO_BLOCKS = pa.schema([("block", pa.int64()), ("phrases", pa.binary()), ("size", pa.int32()), ("ids", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64()))]).empty_table()
 
 #: Up to so many frequent phrases are sent to every task, which finds those of its blocks by itself; more are joined by shuffling.
 SENT = 300_000
@@ -47,6 +51,15 @@ SENT = 300_000
 #: Blocks that a task reads at a time; by default it would be all those of a file.
 BLOCKS_READ = 4
 
+#: Hashes are counted in parts of so many, one part to a row.
+PART = 1 << 20
+
+#: A task counts at most so many parts; with more words than they serve, more rare phrases get rows and the result is the same.
+MOST_PARTS = 64
+
+#: A task adds up the counts of its blocks once they have so many rows.
+ADDED = 2_000_000
+
 
 def _row(block: int, phrases: np.ndarray, n: np.ndarray, **known: pa.Array) -> pa.RecordBatch:
     """One block of a relation: the number of the phrase at each position, compressed, and what is known of each phrase."""
@@ -107,37 +120,114 @@ def _identity(first: pa.Array, second: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(first, second, " ")  # words hold no blank
 
 
-def _longer(block: pa.Table | pa.RecordBatch, ids: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Merge-joins the occurrences of a block's frequent phrases, given by number and key, with themselves on adjacent positions."""
+def _sent(frequent: Broadcast):
+    """Finds the frequent phrases of a block, by number and key, in ``frequent``."""
+
+    def known(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        identities, keys = frequent.value
+        found = pc.index_in(_identity(*block.column(3).flatten().flatten()[:2]), value_set=identities).fill_null(-1).to_numpy()
+        ids = np.flatnonzero(found >= 0)
+        return ids, keys[found[ids]]
+
+    return known
+
+
+def _stored(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent phrases of a block, by number and key, as they are stored with it."""
+    return block.column(3).flatten().to_numpy(), block.column(4).flatten().to_numpy()
+
+
+def _with_numbered(block: pa.Table, kept: pa.Table) -> pa.Table:
+    """One block and the ``owner, id, key`` rows of its frequent phrases."""
+    if not (block.num_rows and kept.num_rows):
+        return NO_BLOCKS
+    lists = (pa.ListArray.from_arrays(pa.array([0, kept.num_rows], pa.int32()), kept.column(k).combine_chunks()) for k in (1, 2))
+    return pa.Table.from_arrays([*block.columns, *lists], schema=NO_BLOCKS.schema)
+
+
+def _neighbours(block: pa.RecordBatch, ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Merge-joins the occurrences of a block's phrases ``ids`` with themselves on adjacent positions.
+
+    Returns the number of positions, those where a pair begins, and the places of its two phrases in ``ids``.
+    """
     phrases = np.frombuffer(pa.decompress(block.column(1)[0].as_py(), block.column(2)[0].as_py(), codec="zstd"), "<i4")
     place = np.full(max(phrases.max(initial=0), ids.max(initial=0)) + 2, -1)  # the last place is that of positions without a phrase
     place[ids] = np.arange(len(ids))
     held = place[phrases]
     first = np.flatnonzero((held[:-1] >= 0) & (held[1:] >= 0))
-    pairs, numbers, n = np.unique(held[first] * len(ids) + held[first + 1], return_inverse=True, return_counts=True)
-    longer = np.full(len(phrases), -1, np.int32)
-    longer[first] = numbers
-    if len(pairs):
-        yield _row(block.column(0)[0].as_py(), longer, n, head=pa.array(keys[pairs // len(ids)]), tail=pa.array(keys[pairs % len(ids)]))
+    return len(phrases), first, held[first], held[first + 1]
+
+
+def _hashes(heads: np.ndarray, tails: np.ndarray, parts: int) -> np.ndarray:
+    """A number below ``parts * PART`` for each pair of keys; ``parts`` is a power of two."""
+    mixed = heads.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + tails.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed >> np.uint64(32)) & np.uint64(parts * PART - 1)).astype(np.int64)
+
+
+def _hash_counts(known, parts: int, least: int):
+    """Counts a task's pairs of neighbouring frequent phrases by hash, each up to ``least``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(parts * PART, np.min_scalar_type(least))
+        for block in slices(batches, 1):
+            ids, keys = known(block)
+            _, _, heads, tails = _neighbours(block, ids)
+            hashes, n = np.unique(_hashes(keys[heads], keys[tails], parts), return_counts=True)
+            counts[hashes] = np.minimum(counts[hashes] + n, least)
+        for part, some in enumerate(counts.reshape(parts, PART)):
+            if some.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([pa.compress(some.tobytes(), codec="zstd", asbytes=True)])], ["part", "counts"])
+
+    return count
+
 
+def _often(least: int):
+    """Adds up the counts of one part and marks, a bit for each hash, those of ``least`` or more."""
 
-def _with_sent(frequent: Broadcast):
-    """Looks each block's groups up in ``frequent``."""
+    def add(counts: pa.Table) -> pa.Table:
+        kind, total = np.min_scalar_type(least), np.zeros(PART, np.int64)
+        for packed in counts.column(1):
+            total += np.frombuffer(pa.decompress(packed.as_py(), PART * kind.itemsize, codec="zstd"), kind)
+        return pa.table({"part": counts.column(0)[:1], "bits": [np.packbits(total >= least).tobytes()]})
+
+    return add
+
+
+def _longer(known, likely: Broadcast, parts: int):
+    """Builds the relation of the pairs of neighbouring frequent phrases whose hash is marked in ``likely``."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identities, every = frequent.value
-        for batch in slices(batches, 1):
-            found = pc.index_in(_identity(*batch.column(3).flatten().flatten()[:2]), value_set=identities).fill_null(-1).to_numpy()
-            ids = np.flatnonzero(found >= 0)
-            yield from _longer(batch, ids, every[found[ids]])
+        for block in slices(batches, 1):
+            ids, keys = known(block)
+            positions, first, heads, tails = _neighbours(block, ids)
+            hashes = _hashes(keys[heads], keys[tails], parts)
+            often = (likely.value[hashes >> 3] << (hashes & 7).astype(np.uint8)) & 128 > 0
+            pairs, numbers, n = np.unique(heads[often] * len(ids) + tails[often], return_inverse=True, return_counts=True)
+            longer = np.full(positions, -1, np.int32)
+            longer[first[often]] = numbers
+            if len(pairs):
+                yield _row(block.column(0)[0].as_py(), longer, n, head=pa.array(keys[pairs // len(ids)]), tail=pa.array(keys[pairs % len(ids)]))
 
     return join
 
 
-def _with_numbered(block: pa.Table, kept: pa.Table) -> pa.Table:
-    """One block and the ``owner, id, key`` rows of its frequent phrases."""
-    found = list(_longer(block, kept.column(1).to_numpy(), kept.column(2).to_numpy())) if kept.num_rows else []
-    return pa.Table.from_batches(found) if found else NO_BLOCKS
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task's blocks, added up, so that few phrases have a row for each block."""
+    held, rows = [], 0
+
+    def added() -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["head", "tail"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["head", "tail", "n_sum"]).rename_columns(["head", "tail", "n"]).to_batches(max_chunksize=100_000)
+
+    for block in slices(batches, 1):
+        held.append(pa.RecordBatch.from_struct_array(block.column(0).flatten()))
+        rows += held[-1].num_rows
+        if rows >= ADDED:
+            yield from added()
+            held, rows = [], 0
+    if held:
+        yield from added()
 
 
 @contextmanager
@@ -150,24 +240,30 @@ def _set(spark: SparkSession, name: str, value: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _extended(relation: DataFrame, frequent: DataFrame, by: list[str]) -> DataFrame:
+def _extended(relation: DataFrame, frequent: DataFrame, by: list[str], least: int, parts: int) -> DataFrame:
     """The relation of phrases one word longer, from a semi-join of the occurrences with the frequent phrases.
 
-    Blocks are large rows: each goes to Python by itself, not all of a
-    partition at once.  Frequent phrases that are joined by shuffling reach
-    their block as rows, so no task holds those of several blocks.
+    It holds all phrases that occur ``least`` times and few others.  Blocks are
+    large rows: each goes to Python by itself, not all of a partition at once.
+    Frequent phrases that are joined by shuffling reach their block as rows, so
+    no task holds those of several blocks.
     """
-    frequent = frequent.select(*by, "key")
+    spark, frequent = relation.sparkSession, frequent.select(*by, "key")
     if frequent.count() <= SENT:
         table = frequent.toArrow().combine_chunks()
         first, second, keys = (pa.concat_arrays(table.column(k).chunks or [pa.array([], table.schema.field(k).type)]) for k in range(3))
-        sent = relation.sparkSession.sparkContext.broadcast((_identity(first, second), keys.to_numpy()))
-        with _set(relation.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
-            return as_table(relation.mapInArrow(_with_sent(sent), LONGER), "occurrences")
-    numbered = relation.select("block", F.posexplode("groups").alias("id", "group")).select("block", "id", *(F.col("group")[c].alias(c) for c in by))
-    kept = numbered.join(frequent, by).select(F.col("block").alias("owner"), "id", "key")
-    longer = relation.select("block", "phrases", "size").groupBy("block").cogroup(kept.groupBy("owner")).applyInArrow(_with_numbered, LONGER)
-    return as_table(longer, "occurrences")
+        known = _sent(spark.sparkContext.broadcast((_identity(first, second), keys.to_numpy())))
+    else:
+        numbered = relation.select("block", F.posexplode("groups").alias("id", "group")).select("block", "id", *(F.col("group")[c].alias(c) for c in by))
+        kept = numbered.join(frequent, by).select(F.col("block").alias("owner"), "id", "key")
+        blocks = relation.select("block", "phrases", "size").groupBy("block").cogroup(kept.groupBy("owner"))
+        relation, known = as_table(blocks.applyInArrow(_with_numbered, NUMBERED), "occurrences"), _stored
+    with _set(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        counts = relation.mapInArrow(_hash_counts(known, parts, least), "part long, counts binary")
+        marks = np.zeros((parts, PART // 8), np.uint8)
+        for part, bits in counts.groupBy("part").applyInArrow(_often(least), "part long, bits binary").collect():
+            marks[part] = np.frombuffer(bits, np.uint8)
+        return as_table(relation.mapInArrow(_longer(known, spark.sparkContext.broadcast(marks.ravel()), parts), LONGER), "occurrences")
 
 
 def _parts(phrase: str, first, size) -> F.Column:
@@ -200,21 +296,25 @@ def collocations(
     relation = as_table(texts.mapInArrow(_word_relation(block_words), WORDS), "occurrences")
     words = relation.select(F.inline("groups")).groupBy("lang").agg(F.sum("n").alias("n"))
 
-    def frequent(*by: str) -> DataFrame:
-        return relation.select(F.inline("groups")).groupBy(*by).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    def frequent(counts: DataFrame, *by: str) -> DataFrame:
+        return counts.groupBy(*by).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
     key = F.monotonically_increasing_id().alias("key")
     with _set(docs.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", BLOCKS_READ):
         words = as_table(words, "phrases")
-        counted, by = as_table(frequent("lang", "phrase").select(key, "lang", "phrase", "a"), "phrases"), ["lang", "phrase"]
+        held = words.agg(F.sum("n")).first()[0] or 0
+        parts = min(MOST_PARTS, 1 << (held // (16 * PART)).bit_length())
+        counted, by = as_table(frequent(relation.select(F.inline("groups")), "lang", "phrase").select(key, "lang", "phrase", "a"), "phrases"), ["lang", "phrase"]
         every = counted.withColumn("size", F.lit(1))
         for size in range(2, longest + 1):
-            relation = _extended(relation, counted, by)
+            relation = _extended(relation, counted, by, least, parts)
             by = ["head", "tail"]
             heads = counted.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("begins"))
             tails = counted.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("ends"))
             phrase = F.concat_ws(" ", "begins", "ends").alias("phrase")
-            counted = as_table(frequent(*by).join(heads, "head").join(tails, "tail").select(key, *by, "lang", phrase, "a"), "phrases")
+            counts = relation.select("groups").mapInArrow(_added, "head long, tail long, n long")
+            with _set(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+                counted = as_table(frequent(counts, *by).join(heads, "head").join(tails, "tail").select(key, *by, "lang", phrase, "a"), "phrases")
             every = every.unionByName(counted.drop(*by).withColumn("size", F.lit(size)))
     every = every.drop("key")
     candidates = every.where("size > 1")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm.collocations import collocations
+from riskframe.llm.common import as_table
 from riskframe.llm.hard_negatives import NONE, best, bit_planes, hard_negatives, scores, subset_sums
 from riskframe.llm.languages import fit_languages, predict_languages
 from tests.llm.conftest import rows
@@ -63,6 +64,25 @@ def test_frequent_phrases_reach_their_blocks_as_rows(spark, monkeypatch):
     assert [(r.phrase, r.a) for r in found] == [("far off now", 30)]
 
 
+@pytest.mark.parametrize("sent", [300_000, 0])
+def test_rare_neighbours_of_frequent_words_get_no_rows(spark, monkeypatch, sent):
+    relations = []
+
+    def kept(df, job):
+        table = as_table(df, job)
+        if "head" in table.schema.simpleString() and job == "occurrences":
+            relations.append(table)
+        return table
+
+    monkeypatch.setattr("riskframe.llm.collocations.as_table", kept)
+    monkeypatch.setattr("riskframe.llm.collocations.SENT", sent)
+    texts = [f"w{a} w{b}. far off" for a in range(40) for b in range(40)]  # every w occurs 80 times, two of them once together
+    found = collocations(spark.createDataFrame([("x", t) for t in texts], "lang string, text string"), least=80, block_words=500).collect()
+    assert [(r.phrase, r.a) for r in found] == [("far off", 1600)]
+    pairs = relations[0].collect()
+    assert pairs and all(len(block.groups) == 1 for block in pairs)
+
+
 def test_scores_are_exact_for_all_sizes_of_numbers():
     pick = np.random.default_rng(1)
     for size in (1, 100, 1 << 20):
