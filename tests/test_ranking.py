@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -67,6 +69,14 @@ def test_running_positions_are_a_permutation_when_persisted(spark):
     out.unpersist()
 
 
+def test_a_short_table_is_stored_in_one_file(spark):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.rglob("part-*"))
+    out = ranking.running_before(spark.range(1000).repartition(4), by=[], order=["id"], values={"one": F.lit(1)}).collect()
+    assert len(out) == 1000 and all(r["one_before"] == r["id"] for r in out)
+    assert len(set(folder.rglob("part-*")) - before) == 1
+
+
 def test_exact_quantile_edges_match_numpy(spark):
     rnd = np.random.default_rng(3)
     values = np.concatenate([rnd.normal(size=700), np.full(300, 1.25), rnd.integers(0, 5, 200).astype(float)])
