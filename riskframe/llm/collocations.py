@@ -57,7 +57,7 @@ PART = 1 << 20
 #: A task counts at most so many parts; with more words than they serve, more rare phrases get rows and the result is the same.
 MOST_PARTS = 64
 
-#: A task adds up the counts of its blocks once they have so many rows.
+#: A task adds up the counts of its blocks each time they have so many rows.
 ADDED = 2_000_000
 
 
@@ -213,21 +213,33 @@ def _longer(known, likely: Broadcast, parts: int):
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of a task's blocks, added up, so that few phrases have a row for each block."""
+    """The counts of a task's blocks, added up: one row for each phrase, unless there are too many to hold."""
     held, rows = [], 0
 
-    def added() -> list[pa.RecordBatch]:
-        sums = pa.Table.from_batches(held).group_by(["head", "tail"], use_threads=False).aggregate([("n", "sum")])
-        return sums.select(["head", "tail", "n_sum"]).rename_columns(["head", "tail", "n"]).to_batches(max_chunksize=100_000)
+    def added() -> pa.Table:
+        sums = pa.concat_tables(held, promote_options="permissive").group_by(["head", "tail"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["head", "tail", "n_sum"]).rename_columns(["head", "tail", "n"])
 
     for block in slices(batches, 1):
-        held.append(pa.RecordBatch.from_struct_array(block.column(0).flatten()))
+        held.append(pa.Table.from_struct_array(block.column(0).flatten()))
         rows += held[-1].num_rows
         if rows >= ADDED:
-            yield from added()
-            held, rows = [], 0
+            held = [added()]
+            rows = held[0].num_rows
+            if 2 * rows >= ADDED:
+                yield from held[0].to_batches(max_chunksize=100_000)
+                held, rows = [], 0
     if held:
-        yield from added()
+        yield from added().to_batches(max_chunksize=100_000)
+
+
+def pair_counts(relation: DataFrame) -> DataFrame:
+    """How often each pair occurs, as ``head, tail, n`` rows that are still to be added up.
+
+    One task for each core adds up the blocks, so the rows of a pair don't
+    grow in number with the corpus.
+    """
+    return relation.select("groups").coalesce(relation.sparkSession.sparkContext.defaultParallelism).mapInArrow(_added, "head long, tail long, n long")
 
 
 @contextmanager
@@ -312,9 +324,8 @@ def collocations(
             heads = counted.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("begins"))
             tails = counted.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("ends"))
             phrase = F.concat_ws(" ", "begins", "ends").alias("phrase")
-            counts = relation.select("groups").mapInArrow(_added, "head long, tail long, n long")
             with _set(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
-                counted = as_table(frequent(counts, *by).join(heads, "head").join(tails, "tail").select(key, *by, "lang", phrase, "a"), "phrases")
+                counted = as_table(frequent(pair_counts(relation), *by).join(heads, "head").join(tails, "tail").select(key, *by, "lang", phrase, "a"), "phrases")
             every = every.unionByName(counted.drop(*by).withColumn("size", F.lit(size)))
     every = every.drop("key")
     candidates = every.where("size > 1")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm.collocations import collocations
+from riskframe.llm.collocations import collocations, pair_counts
 from riskframe.llm.common import as_table
 from riskframe.llm.hard_negatives import NONE, best, bit_planes, hard_negatives, scores, subset_sums
 from riskframe.llm.languages import fit_languages, predict_languages
@@ -83,6 +83,15 @@ def test_rare_neighbours_of_frequent_words_get_no_rows(spark, monkeypatch, sent)
     assert pairs and all(len(block.groups) == 1 for block in pairs)
 
 
+@pytest.mark.parametrize("held", [2_000_000, 7])
+def test_a_pair_has_one_row_for_each_core_however_many_blocks_hold_it(spark, monkeypatch, held):
+    monkeypatch.setattr("riskframe.llm.collocations.ADDED", held)
+    groups = "array(named_struct('head', 1L, 'tail', 2L, 'n', 3), named_struct('head', 2L, 'tail', id % 2, 'n', 1)) as groups"
+    counts = pair_counts(spark.range(0, 96, 1, 48).selectExpr(groups))
+    assert {(r["head"], r["tail"]): r["n"] for r in counts.groupBy("head", "tail").agg(F.sum("n").alias("n")).collect()} == {(1, 2): 288, (2, 0): 48, (2, 1): 48}
+    assert counts.count() <= 3 * spark.sparkContext.defaultParallelism
+
+
 def test_scores_are_exact_for_all_sizes_of_numbers():
     pick = np.random.default_rng(1)
     for size in (1, 100, 1 << 20):
